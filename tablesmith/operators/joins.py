@@ -1,0 +1,24 @@
+"""Join helpers that keep broadcasts bounded.
+
+A broadcast copies one side to every task, so it is only safe for a side whose
+size is known to be small. ``bounded_broadcast`` counts at most ``max_rows + 1``
+rows of the candidate (a cheap, early-stopping job on a side that is small by
+construction) and marks it for broadcast only when it fits. Otherwise the side
+is returned unchanged and Spark plans a shuffle join, which adaptive execution
+can still turn into a broadcast at run time or split when a key is skewed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffle join."""
+    return F.broadcast(df) if fits(df, max_rows) else df
