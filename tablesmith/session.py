@@ -46,6 +46,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tablesmith/{job}/{uuid.uuid4().hex}"
 
 
+def timestamp_literal(value: dt.datetime):
+    """A timestamp ``Column`` for a naive UTC ``value``, independent of any time zone setting."""
+    from pyspark.sql import functions as F
+
+    epoch = dt.datetime(1970, 1, 1)
+    micros = (value - epoch) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
