@@ -37,18 +37,24 @@ def parse_day_first_date(c: Column | str, pivot: int = DEFAULT_CENTURY_PIVOT) ->
     The text is trimmed and must match the whole shape. A two-digit year up to
     ``pivot`` means 20yy and a later one 19yy; a four-digit year is taken as is.
     Impossible calendar dates, other shapes, empty text and NULL give NULL.
+
+    The date is built from integers with ``make_date`` after a calendar check
+    (day within the month's length), which is far cheaper per row than parsing
+    text with a date pattern and never throws.
     """
     t = F.trim(_col(c))
-    day = F.regexp_extract(t, DAY_FIRST_DATE, 1)
-    month = F.regexp_extract(t, DAY_FIRST_DATE, 2)
-    year_text = F.regexp_extract(t, DAY_FIRST_DATE, 3)
+    parts = F.split(t, "/")
+    day = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    month = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    year_text = F.try_element_at(parts, F.lit(3))
     yy = year_text.try_cast("int")
     year = (
         F.when(F.length(year_text) == 2, F.when(yy <= pivot, yy + 2000).otherwise(yy + 1900))
         .otherwise(yy)
     )
-    iso = F.concat_ws("-", year.cast("string"), month, day)
-    return F.when(t.rlike(DAY_FIRST_DATE), F.try_to_date(iso, "y-M-d"))
+    plausible = t.rlike(DAY_FIRST_DATE) & month.between(1, 12) & day.between(1, 31)
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(plausible, F.when(day <= month_days, F.make_date(year, month, day)))
 
 
 def parse_clock_time(c: Column | str) -> Column:
