@@ -10,6 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.functions import (
+    parse_clock_time,
+    parse_day_first_date,
+    parse_decimal_text,
+    parse_whole_dollars,
+)
 from tablesmith.functions.predicates import (
     has_day_first_shape,
     has_iso_shape,
@@ -218,6 +224,38 @@ def campaign_negative_balances(spark: SparkSession, source_dir: str) -> DataFram
         .select("loan_data_id", "balance")
 
 
+# Mapped warehouse columns whose cleaning can turn a present value into NULL:
+# (source table, target table, target column, source column, cleaning rule).
+CLEANED_COLUMNS = [
+    (bank.BANK_FEED, bank.CUSTOMERS, "birth_date", "CustomerDOB", "date"),
+    (bank.BANK_FEED, bank.CUSTOMERS, "account_balance", "CustAccountBalance", "money"),
+    (bank.BANK_FEED, bank.TRANSACTIONS, "transaction_date", "TransactionDate", "date"),
+    (bank.BANK_FEED, bank.TRANSACTIONS, "transaction_time", "TransactionTime", "clock"),
+    (bank.BANK_FEED, bank.TRANSACTIONS, "transaction_amount", "TransactionAmountINR", "money"),
+    (bank.CAMPAIGN_RAW, bank.CAMPAIGN_DEPOSIT, "balance", "balance", "dollars"),
+]
+
+
+def cleaning_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mapped column, present source values and how many of them cleaning turns into NULL."""
+    rules = {"date": parse_day_first_date, "money": parse_decimal_text, "clock": parse_clock_time,
+             "dollars": parse_whole_dollars}
+    parts = []
+    for name in (bank.BANK_FEED, bank.CAMPAIGN_RAW):
+        cols = [c for c in CLEANED_COLUMNS if c[0] == name]
+        df = source(spark, source_dir, name)
+        counts = df.agg(*[
+            agg for i, (_, _, _, src, rule) in enumerate(cols) for agg in (
+                F.count(col(src)).alias(f"_p{i}"),
+                F.count_if(col(src).isNotNull() & rules[rule](col(src)).isNull()).alias(f"_l{i}"))])
+        parts.append(counts.select(F.inline(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(target).alias("column_name"),
+                     F.col(f"_p{i}").alias("present"), F.col(f"_l{i}").alias("lost"),
+                     percent(F.col(f"_l{i}"), F.col(f"_p{i}")).alias("lost_pct"))
+            for i, (_, table, target, _, _) in enumerate(cols)]))))
+    return parts[0].unionByName(parts[1])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 SOURCE_ROW_COUNTS_SQL = " UNION ALL ".join(
@@ -345,3 +383,14 @@ PROFILE_LOOKUP_SOURCES_SQL = " UNION ALL ".join(
                  {k: "IntegerType()", "value": "StringType()", "created_at": "TimestampType()",
                   "updated_at": "TimestampType()"}, ["value"], [], [], [], [])
     for t, k in (("marital_raw", "marital_id"), ("education_raw", "education_id")))
+
+
+_DUCK_RULES = {"date": d.day_first_date, "money": d.decimal_text, "clock": d.clock_time,
+               "dollars": d.whole_dollars}
+
+CLEANING_LOSS_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{target}' AS column_name, count({d.q(src)}) AS present, "
+    f"CAST(count_if({d.q(src)} IS NOT NULL AND ({_DUCK_RULES[rule](d.q(src))}) IS NULL) AS BIGINT) AS lost, "
+    f"{d.pct(f'count_if({d.q(src)} IS NOT NULL AND ({_DUCK_RULES[rule](d.q(src))}) IS NULL)', f'count({d.q(src)})')} "
+    f"AS lost_pct FROM {name}"
+    for name, table, target, src, rule in CLEANED_COLUMNS)
