@@ -42,5 +42,10 @@ def sf_medium() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(data_root(), "..", "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture()
+def scratch(tmp_path) -> str:
+    return str(tmp_path)
