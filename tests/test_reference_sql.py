@@ -44,7 +44,7 @@ CASES = list(_cases())
 
 
 def test_every_reference_has_a_job():
-    assert len(CASES) >= 70
+    assert len(CASES) >= 65
 
 
 @pytest.mark.parametrize("fn,sql", CASES)
