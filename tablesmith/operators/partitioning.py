@@ -1,0 +1,28 @@
+"""Use every core on inputs that arrive in fewer pieces than there are cores.
+
+A source stored as one large row group is read by a single task, and every
+step before the first shuffle (parsing, regular expressions, filters, partial
+aggregation) then runs on one core; a plain ``repartition`` does not help,
+because the optimizer pushes filters back below it into the scan. ``spread``
+deals such an input round-robin across the default parallelism and
+checkpoints the result into the shared checkpoint folder, so later steps start
+from evenly split, already-read rows. An input already split into at least
+that many partitions, which is every input at warehouse scale, is returned
+unchanged and costs nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tablesmith.session import shared_dir
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split evenly over the default parallelism when its scan yields fewer partitions."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    shared_dir(spark)
+    return df.repartition(cores).checkpoint(eager=True)

@@ -13,7 +13,9 @@ the work is split by buckets of width ``gap``:
    a running maximum over the per-bucket summary, one row per non-empty
    bucket, bounded by the time span divided by ``gap``.
 
-Every row then gets ``run_start``: the latest run start at or before it.
+Every row then gets ``run_start``: the latest run start at or before it. The
+per-bucket joins are left to adaptive execution, which broadcasts the bucket
+summaries when their measured size is small.
 """
 
 from __future__ import annotations
@@ -21,10 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import bounded_broadcast
-
-# Largest number of non-empty buckets shipped to every task instead of shuffled.
-BUCKET_BROADCAST_ROWS = 1_000_000
 
 
 def assign_runs(df: DataFrame, ts: str, gap_seconds: int, out: str = "run_start") -> DataFrame:
@@ -39,7 +37,7 @@ def assign_runs(df: DataFrame, ts: str, gap_seconds: int, out: str = "run_start"
     stamps = stamps.withColumn("_prev", F.lag("_t").over(in_bucket))
     last_of_bucket = stamps.groupBy("_b").agg(F.max("_t").alias("_prev_bucket_last")) \
         .withColumn("_b", F.col("_b") + 1)
-    stamps = stamps.join(bounded_broadcast(last_of_bucket, BUCKET_BROADCAST_ROWS), "_b", "left")
+    stamps = stamps.join(last_of_bucket, "_b", "left")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
     starts = stamps.withColumn(
         "_is_start", prev.isNull() | ((F.unix_micros("_t") - F.unix_micros(prev)) > gap))
@@ -51,6 +49,6 @@ def assign_runs(df: DataFrame, ts: str, gap_seconds: int, out: str = "run_start"
     carried = summary.select(
         "_b", F.max("_last_start").over(
             Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
-    starts = starts.join(bounded_broadcast(carried, BUCKET_BROADCAST_ROWS), "_b", "left")
+    starts = starts.join(carried, "_b", "left")
     runs = starts.select(F.col("_t"), F.coalesce(F.col("_start_in_bucket"), F.col("_carried")).alias(out))
     return df.join(runs, F.col(ts) == F.col("_t"), "left").drop("_t")

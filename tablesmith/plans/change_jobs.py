@@ -29,7 +29,7 @@ from tablesmith.plans.loads import (
     transaction_winners,
 )
 from tablesmith.plans.quarantine import quarantined_feed_rows
-from tablesmith.plans.sources import source
+from tablesmith.plans.sources import feed_for_parsing, source
 from tablesmith.session import run_dir, timestamp_literal
 from tablesmith.sinks.warehouse import FileWarehouse, with_stamps
 
@@ -45,14 +45,14 @@ def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def dedupe_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feed line that represents each customer, and how many lines the customer has."""
-    winners = customer_winners(source(spark, source_dir, bank.BANK_FEED))
+    winners = customer_winners(feed_for_parsing(spark, source_dir))
     return winners.select(F.col("CustomerID").alias("customer_id"),
                           F.col("TransactionID").alias("transaction_id"), "landed_at", "rows")
 
 
 def quarantine_feed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed lines that cannot load cleanly, each with all its reasons, written beside the load."""
-    held = quarantined_feed_rows(source(spark, source_dir, bank.BANK_FEED))
+    held = quarantined_feed_rows(feed_for_parsing(spark, source_dir))
     return _staged(spark, held, f"{run_dir(spark, 'quarantine_feed_rows')}/quarantine/bank_feed")
 
 
@@ -82,7 +82,7 @@ CUSTOMER_VALUES = ["birth_date", "gender", "location", "account_balance"]
 
 def upsert_customers_from_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge deduplicated feed customers into the warehouse customers, labelling each change."""
-    feed_customers = build_customers(source(spark, source_dir, bank.BANK_FEED)).loaded
+    feed_customers = build_customers(feed_for_parsing(spark, source_dir)).loaded
     existing = source(spark, source_dir, bank.WH_CUSTOMERS)
     merged = upsert_with_change(existing, feed_customers, "customer_id", CUSTOMER_VALUES,
                                 timestamp_literal(DEFAULT_LOAD_TIME))
@@ -161,14 +161,14 @@ def append_since_watermark(spark: SparkSession, feed: DataFrame, table_path: str
 
 def append_transactions_since_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load feed transactions landed after the saved watermark into transactions."""
-    feed = source(spark, source_dir, bank.BANK_FEED)
+    feed = feed_for_parsing(spark, source_dir)
     table = f"{run_dir(spark, 'append_transactions_since_watermark')}/transactions"
     return append_since_watermark(spark, feed, table, DEFAULT_WATERMARK)
 
 
 def write_transactions_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write loadable transactions partitioned by ``yyyy-MM`` month; read back rows per folder."""
-    feed = source(spark, source_dir, bank.BANK_FEED)
+    feed = feed_for_parsing(spark, source_dir)
     loaded = build_transactions(feed, build_customers(feed).loaded).loaded
     path = f"{run_dir(spark, 'write_transactions_by_month')}/transactions"
     by_month = loaded.withColumn("month", F.date_format("transaction_date", "yyyy-MM"))

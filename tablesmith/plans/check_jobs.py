@@ -140,8 +140,8 @@ def check_audit_labels(spark: SparkSession, source_dir: str) -> DataFrame:
         for name, allowed in (("step", AUDIT_STEPS), ("process", AUDIT_PROCESSES),
                               ("status", AUDIT_STATUSES))
     ]
-    flags = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in bad]),
-                     lambda x: x.isNotNull())
+    empty = F.array().cast("array<string>")
+    flags = F.concat(*[F.when(cond, F.array(F.lit(name))).otherwise(empty) for name, cond in bad])
     return audit.select("log_id", "step", "process", "status", flags.alias("bad_columns")) \
         .where(F.size("bad_columns") > 0)
 

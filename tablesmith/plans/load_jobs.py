@@ -19,7 +19,7 @@ from tablesmith.plans import bank
 from tablesmith.plans import duck as d
 from tablesmith.plans.loads import build_campaign, build_customers, build_lookup, build_transactions
 from tablesmith.plans.refresh import Refresh
-from tablesmith.plans.sources import source
+from tablesmith.plans.sources import feed_for_parsing, source
 from tablesmith.session import RunClock, run_dir, timestamp_literal
 from tablesmith.sinks.audit import read_audit
 
@@ -93,7 +93,7 @@ def full_refresh_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source rows of each target split into loaded, quarantined and merged rows."""
-    feed = source(spark, source_dir, bank.BANK_FEED)
+    feed = feed_for_parsing(spark, source_dir)
     marital = source(spark, source_dir, bank.MARITAL_RAW)
     education = source(spark, source_dir, bank.EDUCATION_RAW)
     campaign = source(spark, source_dir, bank.CAMPAIGN_RAW)
@@ -107,23 +107,20 @@ def reconcile_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             .select(F.lit(table).alias("table_name"), "source_rows", "loaded_rows", "quarantined")
 
     one = F.count(F.lit(1))
+    ok = F.count_if(F.size("reasons") == 0)
+    held_rows = F.sum(F.when(F.size("reasons") > 0, F.col("rows")))
+    campaign_built = build_campaign(campaign, marital, education)
     parts = [
         counts(feed, bank.CUSTOMERS, one, None, F.count_if(col("CustomerID").isNull())),
-        counts(customers.loaded, bank.CUSTOMERS, None, one),
-        counts(customers.quarantined, bank.CUSTOMERS, None, None, F.sum("rows")),
+        counts(customers.rows, bank.CUSTOMERS, None, ok, held_rows),
         counts(feed, bank.TRANSACTIONS, one, None, F.count_if(col("TransactionID").isNull())),
-        counts(transactions.loaded, bank.TRANSACTIONS, None, one),
-        counts(transactions.quarantined, bank.TRANSACTIONS, None, None, F.sum("rows")),
+        counts(transactions.rows, bank.TRANSACTIONS, None, ok, held_rows),
         counts(marital, bank.MARITAL_STATUS, one),
-        counts(build_lookup(marital, bank.MARITAL_SPEC).loaded, bank.MARITAL_STATUS, None, one),
+        counts(build_lookup(marital, bank.MARITAL_SPEC).rows, bank.MARITAL_STATUS, None, ok),
         counts(education, bank.EDUCATION_STATUS, one),
-        counts(build_lookup(education, bank.EDUCATION_SPEC).loaded, bank.EDUCATION_STATUS, None, one),
-    ]
-    built = build_campaign(campaign, marital, education)
-    parts += [
+        counts(build_lookup(education, bank.EDUCATION_SPEC).rows, bank.EDUCATION_STATUS, None, ok),
         counts(campaign, bank.CAMPAIGN_DEPOSIT, one),
-        counts(built.loaded, bank.CAMPAIGN_DEPOSIT, None, one),
-        counts(built.quarantined, bank.CAMPAIGN_DEPOSIT, None, None, one),
+        counts(campaign_built.rows, bank.CAMPAIGN_DEPOSIT, None, ok, F.count_if(F.size("reasons") > 0)),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -135,7 +132,7 @@ def reconcile_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def format_transaction_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loadable transactions with the date rendered as ``yyyy/MM/dd`` text."""
-    feed = source(spark, source_dir, bank.BANK_FEED)
+    feed = feed_for_parsing(spark, source_dir)
     loaded = build_transactions(feed, build_customers(feed).loaded).loaded
     return loaded.withColumn("transaction_date", format_slash_date("transaction_date"))
 

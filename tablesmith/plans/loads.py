@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions import parse_clock_time, parse_day_first_date
-from tablesmith.operators.integrity import BROADCAST_ROWS, flag_orphans, too_long
-from tablesmith.operators.joins import bounded_broadcast
+from tablesmith.operators.integrity import flag_orphans, too_long
 from tablesmith.operators.keyed import greatest_per_key
 from tablesmith.operators.mapping import apply_mapping, col
 from tablesmith.plans import bank
@@ -30,17 +29,35 @@ class LoadValidationError(ValueError):
 
 @dataclass
 class Built:
-    """Rows to load into a target, rows set aside with reasons, and the source row count basis."""
+    """A target's candidate rows with the reasons each must be set aside (empty when it loads).
 
-    loaded: DataFrame
-    quarantined: DataFrame | None = None
+    ``columns`` are the target's columns; ``rows`` may carry extra bookkeeping
+    columns such as the source row count behind each row.
+    """
+
+    rows: DataFrame
+    columns: list[str]
+
+    @property
+    def loaded(self) -> DataFrame:
+        return self.rows.where(F.size("reasons") == 0).select(*self.columns)
+
+    @property
+    def quarantined(self) -> DataFrame:
+        return self.rows.where(F.size("reasons") > 0)
 
 
 def reasons_column(flags: list[tuple[str, Column]]) -> Column:
-    """Sorted array of the names whose flag is true."""
-    names = sorted(flags, key=lambda f: f[0])
-    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in names]),
-                    lambda x: x.isNotNull())
+    """Sorted array of the names whose flag is true (a NULL flag counts as false).
+
+    Built by concatenating one- or zero-element arrays rather than filtering
+    with a lambda: higher-order functions are evaluated without code
+    generation, and would drag the parsing expressions beneath them along.
+    """
+    empty = F.array().cast("array<string>")
+    parts = [F.when(cond, F.array(F.lit(name))).otherwise(empty)
+             for name, cond in sorted(flags, key=lambda f: f[0])]
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
 # ---------------------------------------------------------------- customers
@@ -76,11 +93,7 @@ def build_customers(feed: DataFrame) -> Built:
     for c, n in limits.items():
         long_flag = long_flag | too_long(col(c), n)
     flagged = mapped.withColumn("reasons", reasons_column([("too_long", long_flag)]))
-    cols = bank.CUSTOMERS_SPEC.columns
-    return Built(
-        loaded=flagged.where(F.size("reasons") == 0).select(*cols),
-        quarantined=flagged.where(F.size("reasons") > 0).select(*cols, "rows", "reasons"),
-    )
+    return Built(flagged, bank.CUSTOMERS_SPEC.columns)
 
 
 # ---------------------------------------------------------------- transactions
@@ -101,22 +114,19 @@ def build_transactions(feed: DataFrame, customers: DataFrame) -> Built:
 
     The customer check first reduces the transactions to their distinct
     customer ids and finds the ids missing from ``customers``; only that set
-    meets the transactions again (broadcast when small), so the hot customer's
-    rows are never shuffled to one task for the check.
+    meets the transactions again. Adaptive execution broadcasts it when its
+    measured size is small, and otherwise splits the hot customer's partition
+    across tasks in the sort-merge join.
     """
     winners = transaction_winners(feed)
     mapped = apply_mapping(winners, bank.transaction_mapping() + [("rows", col("rows"))])
     used = mapped.select("customer_id").where(col("customer_id").isNotNull()).distinct()
     missing = used.join(customers.select("customer_id"), "customer_id", "left_anti") \
         .withColumn("_orphan", F.lit(True))
-    checked = mapped.join(bounded_broadcast(missing, BROADCAST_ROWS), "customer_id", "left")
+    checked = mapped.join(missing, "customer_id", "left")
     orphan = col("customer_id").isNull() | F.coalesce(F.col("_orphan"), F.lit(False))
     flagged = checked.withColumn("reasons", reasons_column([("orphan_customer_id", orphan)]))
-    cols = bank.TRANSACTIONS_SPEC.columns
-    return Built(
-        loaded=flagged.where(F.size("reasons") == 0).select(*cols),
-        quarantined=flagged.where(F.size("reasons") > 0).select(*cols, "rows", "reasons"),
-    )
+    return Built(flagged.drop("_orphan"), bank.TRANSACTIONS_SPEC.columns)
 
 
 # ---------------------------------------------------------------- lookups
@@ -152,7 +162,7 @@ def build_lookup(raw: DataFrame, spec: bank.TableSpec) -> Built:
     """The lookup in warehouse columns; raises LoadValidationError if it breaks a rule."""
     mapped = apply_mapping(raw, bank.lookup_mapping(spec.key[0]))
     validate_lookup(mapped, spec)
-    return Built(loaded=mapped)
+    return Built(mapped.withColumn("reasons", F.array().cast("array<string>")), spec.columns)
 
 
 # ---------------------------------------------------------------- campaign
@@ -171,11 +181,7 @@ def build_campaign(raw: DataFrame, marital: DataFrame, education: DataFrame) ->
         ("orphan_education_id", F.col("_orphan_education")),
         ("too_long", long_flag),
     ]))
-    cols = bank.CAMPAIGN_SPEC.columns
-    return Built(
-        loaded=flagged.where(F.size("reasons") == 0).select(*cols),
-        quarantined=flagged.where(F.size("reasons") > 0).select(*cols, "reasons"),
-    )
+    return Built(flagged.select(*bank.CAMPAIGN_SPEC.columns, "reasons"), bank.CAMPAIGN_SPEC.columns)
 
 
 def campaign_row_reasons(raw: DataFrame, marital: DataFrame, education: DataFrame) -> DataFrame:

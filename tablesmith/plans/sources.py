@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesmith.plans.bank import SOURCE_SCHEMAS
+from tablesmith.operators.partitioning import spread
+from tablesmith.plans.bank import BANK_FEED, SOURCE_SCHEMAS
 from tablesmith.sources.files import read_table
 
 
 def source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read source table ``name`` from ``source_dir`` with its declared schema."""
     return read_table(spark, source_dir, name, SOURCE_SCHEMAS[name])
+
+
+def feed_for_parsing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed for jobs that parse every line: split over every core when it arrives
+    in fewer pieces (see ``tablesmith.operators.partitioning``)."""
+    return spread(source(spark, source_dir, BANK_FEED))

@@ -6,10 +6,11 @@ that lists every table's current folder, appended in a single write, so
 readers see either the old set of tables or the new set, never a half-written
 table. A failed write leaves the previous versions readable.
 
-A full refresh of a table also publishes an empty version of every table that
-references it, as ``TRUNCATE ... CASCADE`` does in a relational warehouse, until
-those tables are reloaded. Nothing is ever deleted: old versions stay on disk
-for rollback and time travel until a retention job removes them.
+A full refresh of a table also publishes every table that references it as
+empty, as ``TRUNCATE ... CASCADE`` does in a relational warehouse, until those
+tables are reloaded. Nothing is ever deleted: old versions stay on disk for
+rollback and time travel until a retention job removes them. One process
+writes a warehouse at a time; it keeps the manifest it read and wrote.
 """
 
 from __future__ import annotations
@@ -45,35 +46,43 @@ class FileWarehouse:
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
         self.dependants = {k: list(v) for k, v in (dependants or {}).items()}
+        self._state: tuple[int, dict[str, str | None]] | None = None
 
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
-    def _manifest(self) -> list:
-        try:
-            rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-            latest = rows.agg(F.max("version")).first()[0]
-        except AnalysisException:
-            return []
-        if latest is None:
-            return []
-        return rows.where(F.col("version") == latest).collect()
+    def _latest(self) -> tuple[int, dict[str, str | None]]:
+        """The newest manifest version and its table -> folder map (None: published empty).
+
+        The manifest is small (one row per table and version) and is read once
+        per warehouse object; this object's own commits keep it current.
+        """
+        if self._state is None:
+            try:
+                rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path).collect()
+            except AnalysisException:
+                rows = []
+            version = max((r["version"] for r in rows), default=0)
+            self._state = (version, {r["table_name"]: r["path"] for r in rows if r["version"] == version})
+        return self._state
 
     def version(self) -> int:
-        rows = self._manifest()
-        return int(rows[0]["version"]) if rows else 0
+        return self._latest()[0]
 
-    def current(self) -> dict[str, str]:
-        """Table name -> folder of its published version."""
-        return {r["table_name"]: r["path"] for r in self._manifest()}
+    def current(self) -> dict[str, str | None]:
+        """Table name -> folder of its published version (None when published empty)."""
+        return dict(self._latest()[1])
 
     def read(self, name: str) -> DataFrame:
-        """The published version of ``name``; an empty frame if it was never loaded."""
+        """The published version of ``name``; an empty frame if it is empty or was never loaded."""
         path = self.current().get(name)
         if path is None:
             return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(path)
+        try:
+            return self.spark.read.schema(self.schemas[name]).parquet(path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schemas[name])
 
     def cascade(self, names: list[str]) -> list[str]:
         """Every table that transitively references one of ``names``."""
@@ -86,29 +95,41 @@ class FileWarehouse:
                     todo.append(child)
         return out
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
-        """Write a new version of each table in ``tables`` and publish them together.
+    def version_path(self, name: str) -> str:
+        """A new folder for the next version of ``name``; nothing is published until ``commit``."""
+        return f"{self.root}/{name}/v{self.version() + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-        Tables that reference a refreshed table and are not themselves in
-        ``tables`` are published empty. Returns the new table -> folder map.
-        """
-        version = self.version() + 1
-        tag = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
-        paths = self.current()
+    def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, str | None]:
+        """Write a new version of each table in ``tables`` and publish them together."""
+        paths = {}
         for name, df in tables.items():
-            path = f"{self.root}/{name}/{tag}"
-            schema = self.schemas[name]
-            df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema.fields]) \
-                .write.mode("errorifexists").parquet(path)
-            paths[name] = path
-        for name in self.cascade(list(tables)):
-            path = f"{self.root}/{name}/{tag}-emptied"
-            self.spark.createDataFrame([], self.schemas[name]).write.mode("errorifexists").parquet(path)
+            path = self.version_path(name)
+            self.conform(name, df).write.mode("errorifexists").parquet(path)
             paths[name] = path
-        entries = [(version, name, path) for name, path in sorted(paths.items())]
+        return self.commit(paths)
+
+    def conform(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` as the table's columns, in order and cast to their types."""
+        return df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in self.schemas[name].fields])
+
+    def commit(self, paths: Mapping[str, str]) -> dict[str, str | None]:
+        """Publish already written folders as the new versions of their tables.
+
+        Tables that reference a published table and are not themselves in
+        ``paths`` are published empty. One manifest file is appended, so the
+        whole change becomes visible at once. Returns the new table -> folder map.
+        """
+        version, current = self._latest()
+        version += 1
+        current = dict(current)
+        current.update(paths)
+        for name in self.cascade(list(paths)):
+            current[name] = None
+        entries = [(version, name, path) for name, path in sorted(current.items())]
         self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.manifest_path)
-        return paths
+        self._state = (version, current)
+        return dict(current)
 
     def row_counts(self, names: list[str]) -> DataFrame:
         """``table_name, rows`` for the published version of each table (Parquet footers only)."""

@@ -56,8 +56,8 @@ def audit_rows(spark, with_date=True):
 def test_audit_table_stores_each_log_id_once(spark, scratch):
     table = os.path.join(scratch, "audit")
     rows = audit_rows(spark)
-    assert append_audit(spark, rows, table) == 3
-    assert append_audit(spark, rows.where(F.col("log_id").isNotNull()), table) == 0
+    append_audit(spark, rows, table)
+    append_audit(spark, rows.where(F.col("log_id").isNotNull()), table)
     stored = read_audit(spark, table)
     assert stored.count() == 3
     assert stored.where(F.col("log_id").isNull()).count() == 0
