@@ -99,14 +99,14 @@ def transactions_since(feed: DataFrame, watermark: dt.datetime) -> DataFrame:
 
     A transaction counts as new only if none of its lines landed at or before
     the watermark; among its new lines the transaction load's tie-breaking
-    picks one.
+    picks one. Both sides are reduced to one row per transaction id before
+    they meet, so many copies of one line never reach a single join task.
     """
     mark = timestamp_literal(watermark)
     seen = feed.where(F.col("landed_at") <= mark).select("TransactionID") \
         .where(F.col("TransactionID").isNotNull()).distinct()
-    fresh = feed.where((F.col("landed_at") > mark) & F.col("TransactionID").isNotNull()) \
-        .join(seen, "TransactionID", "left_anti")
-    return apply_mapping(transaction_winners(fresh), bank.transaction_mapping())
+    fresh = transaction_winners(feed.where(F.col("landed_at") > mark))
+    return apply_mapping(fresh.join(seen, "TransactionID", "left_anti"), bank.transaction_mapping())
 
 
 WATERMARK_SCHEMA = T.StructType([T.StructField("watermark", T.TimestampType()),

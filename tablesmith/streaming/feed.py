@@ -54,20 +54,29 @@ def _run(query) -> None:
 def _first_line_picker(order: list[str], columns: list[str]):
     """A state function emitting a key's first line the first time the key is seen.
 
-    It closes over plain lists only, so Spark ships it to Python workers by
-    value and the workers need nothing but pandas.
+    The key's lines arrive as Arrow batches and only the best line so far is
+    kept, so a key with very many lines in one micro-batch needs constant
+    memory. It closes over plain lists only, so Spark ships it to Python
+    workers by value and the workers need nothing but pandas.
     """
+    def earliest(frame: pd.DataFrame) -> pd.DataFrame:
+        if len(frame) > 1:
+            frame = frame.sort_values(order, na_position="first", kind="mergesort")
+        return frame.head(1)
+
     def pick(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             for _ in batches:
                 pass
             return
-        frames = list(batches)
-        lines = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(lines) > 1:
-            lines = lines.sort_values(order, na_position="first", kind="mergesort")
+        best = None
+        for batch in batches:
+            first = earliest(batch)
+            best = first if best is None else earliest(pd.concat([best, first], ignore_index=True))
+        if best is None:
+            return
         state.update((True,))
-        yield lines.head(1)[columns]
+        yield best[columns]
     return pick
 
 
