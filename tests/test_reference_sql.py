@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from oracle import assert_matches
+from sql_check import assert_matches
 from tablesmith.plans import (
     analysis_jobs,
     audit_jobs,
