@@ -130,6 +130,38 @@ def reconcile_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.withColumn("merged", F.col("source_rows") - F.col("loaded_rows") - F.col("quarantined"))
 
 
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source rows each load sets aside, per target and reason, with their share of the source.
+
+    Feed targets count every source line behind a set-aside key, and lines
+    without a key under ``no_key``; a row with several reasons counts under each.
+    """
+    feed = feed_for_parsing(spark, source_dir)
+    marital = source(spark, source_dir, bank.MARITAL_RAW)
+    education = source(spark, source_dir, bank.EDUCATION_RAW)
+    campaign = source(spark, source_dir, bank.CAMPAIGN_RAW)
+    customers = build_customers(feed)
+    transactions = build_transactions(feed, customers.loaded)
+    campaign_rows = build_campaign(campaign, marital, education).rows.withColumn("rows", F.lit(1))
+    parts = []
+    for table, rows, key, src in ((bank.CUSTOMERS, customers.rows, "CustomerID", feed),
+                                  (bank.TRANSACTIONS, transactions.rows, "TransactionID", feed),
+                                  (bank.CAMPAIGN_DEPOSIT, campaign_rows, None, campaign)):
+        held = rows.select(F.explode("reasons").alias("reason"), F.col("rows").cast("bigint").alias("n"))
+        if key is not None:
+            held = held.unionByName(src.where(col(key).isNull()).select(
+                F.lit("no_key").alias("reason"), F.lit(1).cast("bigint").alias("n")))
+        total = src.count()
+        counts = held.groupBy("reason").agg(F.sum("n").alias("rows"))
+        parts.append(counts.select(
+            F.lit(table).alias("table_name"), "reason", "rows",
+            (F.col("rows") / F.lit(max(total, 1)) * F.lit(100)).alias("pct_of_source")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def format_transaction_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loadable transactions with the date rendered as ``yyyy/MM/dd`` text."""
     feed = feed_for_parsing(spark, source_dir)

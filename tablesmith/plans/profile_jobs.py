@@ -72,6 +72,13 @@ def profile_campaign_source(spark: SparkSession, source_dir: str) -> DataFrame:
     return _profile_source(spark, source_dir, bank.CAMPAIGN_RAW, "profile_campaign_source")
 
 
+def profile_campaign_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of the campaign change extract, with the campaign source's selections."""
+    df = source(spark, source_dir, bank.CAMPAIGN_UPDATES)
+    return profile_and_report(spark, df, bank.CAMPAIGN_UPDATES, bank.CAMPAIGN_PROFILE,
+                              run_dir(spark, "profile_campaign_updates"), RunClock())
+
+
 def profile_lookup_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profiles of both lookups: types and the distinct values of each value column."""
     folder = run_dir(spark, "profile_lookup_sources")
@@ -378,6 +385,10 @@ PROFILE_CAMPAIGN_SOURCE_SQL = _profile_sql(
     "campaign_raw", _CAMPAIGN_COLS, _CAMPAIGN_TYPES, ["job", "contact"],
     list(bank.CAMPAIGN_PROFILE.missing), _CAMPAIGN_TEXT, [], ["balance", "age"])
 
+PROFILE_CAMPAIGN_UPDATES_SQL = _profile_sql(
+    "campaign_updates", _CAMPAIGN_COLS, _CAMPAIGN_TYPES, ["job", "contact"],
+    list(bank.CAMPAIGN_PROFILE.missing), _CAMPAIGN_TEXT, [], ["balance", "age"])
+
 PROFILE_LOOKUP_SOURCES_SQL = " UNION ALL ".join(
     _profile_sql(t, [k, "value", "created_at", "updated_at"],
                  {k: "IntegerType()", "value": "StringType()", "created_at": "TimestampType()",

@@ -86,3 +86,14 @@ def test_refresh_stops_on_invalid_lookup(spark, odd_dir, scratch):
     assert run.table(bank.CAMPAIGN_DEPOSIT).count() > 0
     failed = read_audit(spark, run.audit_path).where(F.col("status") == "failed").collect()
     assert [r.table_name for r in failed] == [bank.MARITAL_STATUS]
+
+
+def test_quarantine_summary_agrees_with_reconciliation(spark, odd_dir):
+    from tablesmith.plans.load_jobs import quarantine_summary, reconcile_load_counts
+
+    summary = {(r.table_name, r.reason): r.rows for r in quarantine_summary(spark, odd_dir).collect()}
+    recon = {r.table_name: r.quarantined for r in reconcile_load_counts(spark, odd_dir).collect()}
+    for table in (bank.CUSTOMERS, bank.TRANSACTIONS):
+        assert sum(n for (t, _), n in summary.items() if t == table) == recon[table]
+    campaign = sum(n for (t, _), n in summary.items() if t == bank.CAMPAIGN_DEPOSIT)
+    assert campaign >= recon[bank.CAMPAIGN_DEPOSIT]
