@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tablesmith.operators.integrity import (
     assign_serial_ids,
-    check_primary_key,
     distinct_rows,
     orphan_counts,
     too_long,
