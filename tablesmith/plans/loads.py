@@ -63,18 +63,14 @@ def reasons_column(flags: list[tuple[str, Column]]) -> Column:
 # ---------------------------------------------------------------- customers
 
 
-def customer_order() -> list[Column]:
+def customer_order() -> list[Column | str]:
     """Which feed line represents a customer: latest transaction date and time, then greatest
     transaction id, latest landing and greatest attribute texts (NULL lowest throughout)."""
     return [
         parse_day_first_date(col("TransactionDate")),
         parse_clock_time(col("TransactionTime")),
-        col("TransactionID"),
-        col("landed_at"),
-        col("CustomerDOB"),
-        col("CustGender"),
-        col("CustLocation"),
-        col("CustAccountBalance"),
+        "TransactionID", "landed_at", "CustomerDOB", "CustGender", "CustLocation",
+        "CustAccountBalance",
     ]
 
 
@@ -104,7 +100,7 @@ TRANSACTION_TIEBREAK = ["TransactionAmountINR", "CustomerID", "CustomerDOB", "Cu
 
 def transaction_winners(feed: DataFrame) -> DataFrame:
     """One feed line per non-NULL TransactionID: latest landing, then greatest texts; plus ``rows``."""
-    order = [col("landed_at")] + [col(c) for c in TRANSACTION_TIEBREAK]
+    order = ["landed_at", *TRANSACTION_TIEBREAK]
     return greatest_per_key(feed.where(col("TransactionID").isNotNull()), ["TransactionID"],
                             order, count_as="rows")
 

@@ -76,7 +76,7 @@ def train_subscription_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def newest_changes(updates: DataFrame) -> DataFrame:
     """Per contact of the change extract, its newest version (NULL stamps lowest, then column values)."""
-    order = [col("updated_at")] + [col(c) for c in updates.columns]
+    order = ["updated_at"] + [c for c in updates.columns if c not in ("loan_data_id", "updated_at")]
     return greatest_per_key(updates, ["loan_data_id"], order)
 
 
