@@ -76,7 +76,7 @@ def _first_line_picker(order: list[str], columns: list[str]):
         if best is None:
             return
         state.update((True,))
-        yield best[columns]
+        yield best if list(best.columns) == columns else best[columns]
     return pick
 
 
