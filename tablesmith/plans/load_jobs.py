@@ -171,9 +171,10 @@ def format_transaction_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fill_load_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mapped campaign rows shaped to the target table, with row stamps set to the load time."""
-    mapped = apply_mapping(source(spark, source_dir, bank.CAMPAIGN_RAW), bank.campaign_mapping())
+    mapping = bank.campaign_mapping(warehouse_order=True)
+    mapped = apply_mapping(source(spark, source_dir, bank.CAMPAIGN_RAW), mapping)
     stamp = timestamp_literal(DEFAULT_LOAD_TIME)
-    columns = [(n, mapped.schema[n].dataType.simpleString()) for n, _ in bank.campaign_mapping()]
+    columns = [(n, mapped.schema[n].dataType.simpleString()) for n, _ in mapping]
     return fill_defaults(mapped, columns + [("created_at", "timestamp"), ("updated_at", "timestamp")],
                          {"created_at": stamp, "updated_at": stamp})
 
@@ -244,9 +245,9 @@ FILL_LOAD_DEFAULTS_SQL = (
     "FROM (" + (
         f"SELECT loan_data_id, age, job, marital_id, education_id, \"default\", "
         f"{d.whole_dollars('balance')} AS balance, housing, loan, contact, day, month, duration, "
-        f"campaign, pdays AS days_since_last_campaign, previous AS previous_campaign_contacts, "
-        f"poutcome AS previous_campaign_outcome, subscribed_deposit, "
-        f"{d.year_bucket('duration')} AS duration_in_year FROM campaign_raw") + ")"
+        f"{d.year_bucket('duration')} AS duration_in_year, campaign, "
+        f"pdays AS days_since_last_campaign, previous AS previous_campaign_contacts, "
+        f"poutcome AS previous_campaign_outcome, subscribed_deposit FROM campaign_raw") + ")"
 )
 
 

@@ -47,8 +47,10 @@ def map_marital(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def map_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Campaign contacts in warehouse columns: whole-dollar balance, duration in years, renames."""
-    return apply_mapping(source(spark, source_dir, bank.CAMPAIGN_RAW), bank.campaign_mapping())
+    """Campaign contacts in warehouse columns and order: whole-dollar balance, duration in
+    years after the duration, renames."""
+    return apply_mapping(source(spark, source_dir, bank.CAMPAIGN_RAW),
+                         bank.campaign_mapping(warehouse_order=True))
 
 
 def _text_counts(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -123,9 +125,9 @@ MAP_MARITAL_SQL = "SELECT marital_id, value FROM marital_raw"
 MAP_CAMPAIGN_SQL = (
     f"SELECT loan_data_id, age, job, marital_id, education_id, \"default\", "
     f"{d.whole_dollars('balance')} AS balance, housing, loan, contact, day, month, duration, "
+    f"{d.year_bucket('duration')} AS duration_in_year, "
     f"campaign, pdays AS days_since_last_campaign, previous AS previous_campaign_contacts, "
-    f"poutcome AS previous_campaign_outcome, subscribed_deposit, "
-    f"{d.year_bucket('duration')} AS duration_in_year FROM campaign_raw"
+    f"poutcome AS previous_campaign_outcome, subscribed_deposit FROM campaign_raw"
 )
 
 PARSE_FEED_DATES_SQL = (
