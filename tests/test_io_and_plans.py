@@ -145,3 +145,24 @@ def test_filters_reach_the_scan(spark, sf_small):
     read = plan.split("ReadSchema: ")[-1].split("\n")[0]
     assert "CustomerDOB" in read and "CustAccountBalance" not in read
     assert "PushedFilters: [IsNotNull(CustomerDOB)]" in plan
+
+
+def test_source_schemas_match_file_footers(spark, odd_dir):
+    import pyarrow.parquet as pq
+
+    from tablesmith.plans.check_jobs import header_differences
+
+    rows = profile_jobs.source_schemas(spark, odd_dir).collect()
+    by_table = {}
+    for r in rows:
+        by_table.setdefault(r.table_name, []).append((r.ordinal, r.column_name, r.data_type))
+    for table, cols in by_table.items():
+        names = pq.read_schema(os.path.join(odd_dir, f"{table}.parquet")).names
+        assert [c for _, c, _ in sorted(cols)] == names
+    feed = dict((c, t) for _, c, t in by_table["bank_feed"])
+    assert feed["TransactionAmountINR"] == "StringType()" and feed["landed_at"] == "TimestampType()"
+    assert dict((c, t) for _, c, t in by_table["campaign_raw"])["loan_data_id"] == "LongType()"
+    # A made-up header with one column missing and one unexpected.
+    diff = header_differences(spark, ["TransactionID", "CustomerID", "Extra"],
+                              ["TransactionID", "CustomerID", "CustomerDOB"])
+    assert sorted(map(tuple, diff.collect())) == [("CustomerDOB", "missing"), ("Extra", "extra")]
