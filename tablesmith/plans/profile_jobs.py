@@ -42,13 +42,18 @@ def checks_for(selection: bank.ProfileSelection) -> Checks:
 
 def profile_and_report(spark: SparkSession, df: DataFrame, table_name: str,
                        selection: bank.ProfileSelection, report_dir: str,
-                       clock: RunClock) -> DataFrame:
-    """Profile ``df``, keep the result as a small table, and save its JSON report.
+                       clock: RunClock, keep: bool = True) -> DataFrame | None:
+    """Profile ``df`` and save its JSON report; with ``keep``, also return the profile.
 
-    The profile is computed once (two scans at most) and written to
-    ``report_dir``; the JSON document and the returned frame both read that copy.
+    The profile is computed once (two scans at most). When it is kept, it is
+    first written to ``report_dir`` and the JSON document and the returned
+    frame both read that copy; otherwise the document is written straight
+    from the profile.
     """
     profile = profile_table(df, table_name, checks_for(selection))
+    if not keep:
+        write_profile_json(profile, f"{report_dir}/reports", table_name, clock.run_day)
+        return None
     stored = f"{report_dir}/profiles/{table_name}"
     profile.coalesce(1).write.mode("overwrite").parquet(stored)
     kept = spark.read.parquet(stored)

@@ -97,3 +97,13 @@ def test_quarantine_summary_agrees_with_reconciliation(spark, odd_dir):
         assert sum(n for (t, _), n in summary.items() if t == table) == recon[table]
     campaign = sum(n for (t, _), n in summary.items() if t == bank.CAMPAIGN_DEPOSIT)
     assert campaign >= recon[bank.CAMPAIGN_DEPOSIT]
+
+
+def test_refresh_writes_one_profile_report_per_source(spark, odd_dir, scratch):
+    import os
+
+    run = Refresh(spark, odd_dir, scratch, FIXED)
+    run.run(profile=True)
+    reports = sorted(os.listdir(os.path.join(scratch, "profiling", "reports")))
+    assert reports == sorted(f"{name}_2025-04-08" for name in
+                             (bank.BANK_FEED, bank.CAMPAIGN_RAW, bank.MARITAL_RAW, bank.EDUCATION_RAW))
