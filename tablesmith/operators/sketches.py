@@ -20,12 +20,20 @@ from tablesmith.operators.mapping import col
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """``column_name, approx_distinct`` for each column in one scan (NULL is not a value)."""
-    counts = df.agg(*[F.approx_count_distinct(col(c), rsd).alias(f"_d{i}")
-                      for i, c in enumerate(columns)])
-    return counts.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("bigint").alias("approx_distinct"))
-        for i, c in enumerate(columns)])))
+    """``column_name, approx_distinct`` for each column in one scan (NULL is not a value).
+
+    The columns are unpivoted and sketched per column name, so each task holds
+    one sketch per column. One global aggregate with a sketch per column would
+    carry every sketch in a single very wide buffer, which Spark handles far
+    more slowly.
+    """
+    values = df.select(*[col(c).cast("string").alias(c) for c in columns]) \
+        .unpivot([], list(columns), "column_name", "value")
+    counts = values.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
+    present = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return present.join(counts, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("approx_distinct"), F.lit(0).cast("bigint")).alias("approx_distinct"))
 
 
 def approx_quantiles(values: DataFrame, column: str, probabilities: Sequence[float],
