@@ -107,3 +107,20 @@ def test_refresh_writes_one_profile_report_per_source(spark, odd_dir, scratch):
     reports = sorted(os.listdir(os.path.join(scratch, "profiling", "reports")))
     assert reports == sorted(f"{name}_2025-04-08" for name in
                              (bank.BANK_FEED, bank.CAMPAIGN_RAW, bank.MARITAL_RAW, bank.EDUCATION_RAW))
+
+
+def test_feed_without_a_column_stops_before_any_write(spark, odd_dir, scratch):
+    import os
+
+    folder = os.path.join(scratch, "sources")
+    for name in (bank.MARITAL_RAW, bank.EDUCATION_RAW, bank.CAMPAIGN_RAW):
+        spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet")).write.parquet(
+            os.path.join(folder, f"{name}.parquet"))
+    spark.read.parquet(os.path.join(odd_dir, "bank_feed.parquet")).drop("CustGender") \
+        .write.parquet(os.path.join(folder, "bank_feed.parquet"))
+    run = Refresh(spark, folder, os.path.join(scratch, "run"), FIXED)
+    with pytest.raises(LoadValidationError):
+        run.run(profile=False)
+    assert run.warehouse.version() == 0
+    failed = read_audit(spark, run.audit_path).collect()
+    assert [(r.step, r.status, r.table_name) for r in failed] == [("extract_csv", "failed", "bank_feed")]
