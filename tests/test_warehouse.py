@@ -124,3 +124,15 @@ def test_feed_without_a_column_stops_before_any_write(spark, odd_dir, scratch):
     assert run.warehouse.version() == 0
     failed = read_audit(spark, run.audit_path).collect()
     assert [(r.step, r.status, r.table_name) for r in failed] == [("extract_csv", "failed", "bank_feed")]
+
+
+def test_resume_loads_what_a_stopped_run_left(spark, odd_dir, scratch):
+    stopped = Refresh(spark, odd_dir, scratch, FIXED)
+    stopped.load(bank.CUSTOMERS)
+    stopped.load(bank.MARITAL_STATUS)
+    stopped.flush_audit()
+    again = Refresh(spark, odd_dir, scratch, FIXED)
+    assert again.resume() == [bank.TRANSACTIONS, bank.EDUCATION_STATUS, bank.CAMPAIGN_DEPOSIT]
+    assert again.table(bank.CAMPAIGN_DEPOSIT).count() > 0
+    assert again.table(bank.TRANSACTIONS).count() > 0
+    assert Refresh(spark, odd_dir, scratch, FIXED).resume() == []
