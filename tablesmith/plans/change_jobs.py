@@ -81,17 +81,21 @@ CUSTOMER_VALUES = ["birth_date", "gender", "location", "account_balance"]
 
 
 def upsert_customers_from_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge deduplicated feed customers into the warehouse customers, labelling each change."""
+    """Merge deduplicated feed customers into the warehouse customers, labelling each change.
+
+    The merged rows are written once as the new version of the customers table
+    (readers take its declared columns; the ``change`` label rides along).
+    """
     feed_customers = build_customers(feed_for_parsing(spark, source_dir)).loaded
     existing = source(spark, source_dir, bank.WH_CUSTOMERS)
     merged = upsert_with_change(existing, feed_customers, "customer_id", CUSTOMER_VALUES,
                                 timestamp_literal(DEFAULT_LOAD_TIME))
-    root = run_dir(spark, "upsert_customers_from_feed")
-    staged = _staged(spark, merged, f"{root}/staged")
-    store = FileWarehouse(spark, f"{root}/warehouse",
+    store = FileWarehouse(spark, f"{run_dir(spark, 'upsert_customers_from_feed')}/warehouse",
                           {bank.CUSTOMERS: with_stamps(bank.CUSTOMERS_SPEC.schema)})
-    store.publish({bank.CUSTOMERS: staged})
-    return staged.select("customer_id", *CUSTOMER_VALUES, "change")
+    path = store.version_path(bank.CUSTOMERS)
+    merged.write.mode("errorifexists").parquet(path)
+    store.commit({bank.CUSTOMERS: path})
+    return spark.read.parquet(path).select("customer_id", *CUSTOMER_VALUES, "change")
 
 
 def transactions_since(feed: DataFrame, watermark: dt.datetime) -> DataFrame:
