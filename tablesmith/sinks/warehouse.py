@@ -55,16 +55,18 @@ class FileWarehouse:
     def _latest(self) -> tuple[int, dict[str, str | None]]:
         """The newest manifest version and its table -> folder map (None: published empty).
 
-        The manifest is small (one row per table and version) and is read once
-        per warehouse object; this object's own commits keep it current.
+        Only the newest version's rows (one per table) are brought to the
+        driver, and only once per warehouse object; this object's own commits
+        keep it current.
         """
         if self._state is None:
             try:
-                rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path).collect()
+                manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+                version = manifest.agg(F.max("version")).first()[0] or 0
+                rows = manifest.where(F.col("version") == version).collect()
             except AnalysisException:
-                rows = []
-            version = max((r["version"] for r in rows), default=0)
-            self._state = (version, {r["table_name"]: r["path"] for r in rows if r["version"] == version})
+                version, rows = 0, []
+            self._state = (version, {r["table_name"]: r["path"] for r in rows})
         return self._state
 
     def version(self) -> int:
