@@ -100,8 +100,8 @@ def customer_winners() -> str:
     """Per CustomerID the feed line that represents the customer."""
     return (
         "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY "
-        f"{day_first_date('TransactionDate')} DESC NULLS LAST, "
-        f"{clock_time('TransactionTime')} DESC NULLS LAST, TransactionID DESC NULLS LAST, "
+        f"({day_first_date('TransactionDate')}) + CAST(({clock_time('TransactionTime')}) AS TIME) "
+        "DESC NULLS LAST, TransactionID DESC NULLS LAST, "
         "landed_at DESC NULLS LAST, CustomerDOB DESC NULLS LAST, CustGender DESC NULLS LAST, "
         "CustLocation DESC NULLS LAST, CustAccountBalance DESC NULLS LAST) AS rn "
         "FROM bank_feed WHERE CustomerID IS NOT NULL) WHERE rn = 1"

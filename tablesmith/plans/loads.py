@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.functions import parse_clock_time, parse_day_first_date
+from tablesmith.functions import moment_of, parse_clock_time, parse_day_first_date
 from tablesmith.operators.integrity import flag_orphans, too_long
 from tablesmith.operators.keyed import greatest_per_key
 from tablesmith.operators.mapping import apply_mapping, col
@@ -63,12 +63,17 @@ def reasons_column(flags: list[tuple[str, Column]]) -> Column:
 # ---------------------------------------------------------------- customers
 
 
+def transaction_timestamp() -> Column:
+    """Parsed transaction date plus parsed time as one UTC instant; NULL when either is NULL."""
+    clock = parse_clock_time(col("TransactionTime"))
+    return F.when(clock.isNotNull(), moment_of(parse_day_first_date(col("TransactionDate")), clock))
+
+
 def customer_order() -> list[Column | str]:
-    """Which feed line represents a customer: latest transaction date and time, then greatest
+    """Which feed line represents a customer: latest transaction date plus time, then greatest
     transaction id, latest landing and greatest attribute texts (NULL lowest throughout)."""
     return [
-        parse_day_first_date(col("TransactionDate")),
-        parse_clock_time(col("TransactionTime")),
+        transaction_timestamp(),
         "TransactionID", "landed_at", "CustomerDOB", "CustGender", "CustLocation",
         "CustAccountBalance",
     ]
