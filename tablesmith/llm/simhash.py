@@ -187,6 +187,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The row with the smallest doc_id of each near-duplicate group, all columns.
+
+    Of rows that repeat a doc_id one stays; rows without a doc_id go.
+    """
+    kept = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+
+
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, by four-word shingles and at most four differing bits."""
     return near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"))
