@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm.text_arrays import Slice, text_slices
+from tablesmith.llm.text_arrays import Slice, byte_grams, text_slices
 
 #: Bytes in a context and the one that follows it.
 GRAM_BYTES = 4
@@ -33,14 +33,7 @@ _ASCII_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 
 def grams(piece: Slice) -> np.ndarray:
     """Each byte of the slice with the three before it, as one number; before a text lie spaces."""
-    data = piece.lower().data
-    out, shifted = data.astype(np.uint32), data
-    starts = piece.bounds[:-1][piece.bounds[:-1] < len(data)]
-    for back in range(1, GRAM_BYTES):
-        shifted = np.concatenate([[np.uint8(32)], shifted[:-1]])[: len(data)]
-        shifted[starts] = 32
-        out |= shifted.astype(np.uint32) << np.uint32(8 * back)
-    return out
+    return byte_grams(piece.lower(), GRAM_BYTES, before=32)
 
 
 @dataclass

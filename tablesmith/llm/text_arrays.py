@@ -93,6 +93,20 @@ class Slice:
         return counts
 
 
+def byte_grams(piece: Slice, size: int, before: int) -> np.ndarray:
+    """Each byte of the slice with the ``size`` - 1 before it, as one number of up to seven bytes.
+
+    In front of each text lie bytes of value ``before``.
+    """
+    out, shifted = piece.data.astype(np.int64), piece.data
+    starts = piece.bounds[:-1][piece.bounds[:-1] < len(piece.data)]
+    for back in range(1, size):
+        shifted = np.concatenate([np.full(1, before, np.uint8), shifted[:-1]])[: len(piece.data)]
+        shifted[starts] = before
+        out |= shifted.astype(np.int64) << (8 * back)
+    return out
+
+
 def owners(before: np.ndarray) -> np.ndarray:
     """The text index of each span, from the numbers of spans before each text."""
     return np.repeat(np.arange(len(before) - 1), np.diff(before))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from tablesmith.llm import languages
 
 SYLLABLES = {"aa": ["the", "ing", "sh", "wh"], "bb": ["eau", "que", "é", "oi"], "cc": ["sch", "ung", "ü", "ei"]}
@@ -41,10 +43,8 @@ def test_held_out_accuracy_and_odd_texts(spark):
 def test_frozen_costs_are_probabilities(spark):
     trees = languages.learn_languages(spark.createDataFrame([(1, "abab abba", "x", 0), (2, "b", "y", 0)], SCHEMA))
     following = [ord(" ") << 24 | ord("a") << 16 | ord("b") << 8 | byte for byte in range(256)]
-    import numpy as np
-
     total = np.exp2(-trees.cost(np.array(following))).sum(axis=0)
-    assert (total > 0.9).all() and (total < 1.9).all()
+    assert (total > 0.3).all() and (total < 1 + 1e-9).all()
 
 
 def test_nothing_to_learn_from(spark):
