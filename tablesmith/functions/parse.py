@@ -14,13 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first date text: day and month of one or two digits, two- or four-digit year.
-DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$"
+DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})\z"
 # Clock time written as a number of at most six digits (HHMMSS, leading zeros lost).
-CLOCK_DIGITS = r"^[0-9]{1,6}$"
+CLOCK_DIGITS = r"^[0-9]{1,6}\z"
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Whole-dollar text once currency symbols are gone: optional sign, digits, optional fraction.
-WHOLE_NUMBER = r"^[+-]?[0-9]+([.][0-9]*)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+([.][0-9]*)?\z"
 WHOLE_PART = r"^([+-]?[0-9]+)"
 
 # Two-digit years up to and including this value belong to the 2000s, the rest to the 1900s.

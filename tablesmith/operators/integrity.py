@@ -13,12 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import bounded_broadcast
 from tablesmith.operators.mapping import col
 
-# Largest parent side (rows) that a check ships to every task instead of shuffling.
-BROADCAST_ROWS = 100_000
-
 
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values that are NULL in any part or appear more than once, with their row counts."""
@@ -51,14 +47,14 @@ def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_colum
     values = (child.where(col(column).isNotNull())
               .groupBy(col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows")))
     keys = parent.select(col(parent_column).alias("value")).where(F.col("value").isNotNull())
-    return values.join(bounded_broadcast(keys.distinct(), BROADCAST_ROWS), "value", "left_anti")
+    return values.join(keys.distinct(), "value", "left_anti")
 
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` is absent from the parent key (NULL never orphans)."""
     keys = parent.select(col(parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     return child.where(col(column).isNotNull()).join(
-        bounded_broadcast(keys, BROADCAST_ROWS), col(column) == F.col("_k"), "left_anti")
+        keys, col(column) == F.col("_k"), "left_anti")
 
 
 def flag_orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
@@ -67,7 +63,7 @@ def flag_orphans(child: DataFrame, column: str, parent: DataFrame, parent_column
     keys = (parent.select(col(parent_column).alias(f"_{flag}_k"))
             .where(F.col(f"_{flag}_k").isNotNull()).distinct()
             .withColumn(f"_{flag}_hit", F.lit(True)))
-    joined = child.join(bounded_broadcast(keys, BROADCAST_ROWS),
+    joined = child.join(keys,
                         col(column) == F.col(f"_{flag}_k"), "left")
     return joined.withColumn(flag, col(column).isNotNull() & F.col(f"_{flag}_hit").isNull()) \
         .drop(f"_{flag}_k", f"_{flag}_hit")
@@ -153,6 +149,6 @@ def cascade_delete(child: DataFrame, column: str, deleted_keys: DataFrame,
     A child row is removed when its ``column`` equals a deleted key; NULL never matches.
     """
     keys = deleted_keys.select(col(key_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    small = bounded_broadcast(keys, BROADCAST_ROWS)
+    small = keys
     cond = col(column) == F.col("_k")
     return child.join(small, cond, "left_anti"), child.join(small, cond, "left_semi")

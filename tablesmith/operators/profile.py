@@ -37,8 +37,6 @@ PROFILE_SCHEMA = T.StructType([
     T.StructField("negative_count", T.LongType()),
 ])
 
-DEFAULT_MAX_DISTINCT = 100_000
-
 
 @dataclass(frozen=True)
 class Checks:
@@ -91,35 +89,23 @@ def column_metrics(df: DataFrame, checks: Checks) -> tuple[list[Column], dict]:
     return aggs, where
 
 
-def distinct_lists(df: DataFrame, columns: Sequence[str], max_distinct: int) -> DataFrame:
-    """``column_name, distinct_values``: sorted by code point, NULL last if present.
-
-    A column with more than ``max_distinct`` values fails the job rather than
-    building an unbounded list.
-    """
+def distinct_lists(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name, distinct_values``: sorted by code point, NULL last if present."""
     text = df.select(*[col(c).cast("string").alias(c) for c in columns])
     values = text.unpivot([], list(columns), "column_name", "value").distinct()
     lists = values.groupBy("column_name").agg(
         F.sort_array(F.collect_list("value")).alias("_sorted"),
         F.max(F.col("value").isNull()).alias("_has_null"),
-        F.count(F.lit(1)).alias("_n"),
     )
     null_tail = F.array(F.lit(None).cast("string"))
-    checked = F.when(
-        F.col("_n") > max_distinct,
-        F.raise_error(F.concat(F.lit("too many distinct values to list in column "),
-                               F.col("column_name"))),
-    )
     return lists.select(
         "column_name",
-        F.coalesce(checked.cast("array<string>"),
-                   F.when(F.col("_has_null"), F.concat("_sorted", null_tail))
-                   .otherwise(F.col("_sorted"))).alias("distinct_values"),
+        F.when(F.col("_has_null"), F.concat("_sorted", null_tail))
+        .otherwise(F.col("_sorted")).alias("distinct_values"),
     )
 
 
-def profile_table(df: DataFrame, table_name: str, checks: Checks,
-                  max_distinct: int = DEFAULT_MAX_DISTINCT) -> DataFrame:
+def profile_table(df: DataFrame, table_name: str, checks: Checks) -> DataFrame:
     """One row per column of ``df``: type, and each selected metric (NULL when not selected).
 
     ``missing_pct`` and ``valid_date_pct`` are percentages of all rows;
@@ -149,7 +135,7 @@ def profile_table(df: DataFrame, table_name: str, checks: Checks,
     ]
     report = counts.select(F.inline(F.array(*per_column)))
     if checks.distinct:
-        lists = distinct_lists(df, checks.distinct, max_distinct)
+        lists = distinct_lists(df, checks.distinct)
         report = report.join(lists, "column_name", "left")
     else:
         report = report.withColumn("distinct_values", F.lit(None).cast("array<string>"))

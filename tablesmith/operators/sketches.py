@@ -38,11 +38,14 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0
 
 def approx_quantiles(values: DataFrame, column: str, probabilities: Sequence[float],
                      accuracy: int = 10_000) -> DataFrame:
-    """``q, value`` for each probability; the rank error is at most ``1 / accuracy`` of the rows."""
+    """``q, value`` for each probability; the rank error is at most ``1 / accuracy`` of the rows.
+
+    Without values each probability has a NULL value.
+    """
     qs = list(probabilities)
     est = values.agg(F.percentile_approx(col(column), qs, accuracy).alias("_v"))
-    return est.select(F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"),
-                                            F.col("_v").alias(column))))
+    found = F.coalesce("_v", F.array_repeat(F.lit(None).cast(est.schema["_v"].dataType.elementType), len(qs)))
+    return est.select(F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), found.alias(column))))
 
 
 def _misra_gries(k: int, key: str):

@@ -40,7 +40,7 @@ def clean_value(c: Column) -> Column:
 def check_feed_header(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected feed column names that are missing, and present names that are not expected."""
     stored = source_schema_names(spark, source_dir, bank.BANK_FEED)
-    return header_differences(spark, stored, bank.FEED_TEXT_COLUMNS, ignore=["landed_at"])
+    return header_differences(spark, stored, bank.FEED_TEXT_COLUMNS)
 
 
 def source_schema_names(spark: SparkSession, source_dir: str, name: str) -> list[str]:
@@ -49,11 +49,10 @@ def source_schema_names(spark: SparkSession, source_dir: str, name: str) -> list
     return read_table(spark, source_dir, name).columns
 
 
-def header_differences(spark: SparkSession, present: list[str], expected: list[str],
-                       ignore: list[str] = ()) -> DataFrame:
+def header_differences(spark: SparkSession, present: list[str], expected: list[str]) -> DataFrame:
     """``column_name, status`` for each missing (expected, absent) or extra (present, unexpected) name."""
     rows = [(c, "missing") for c in expected if c not in present]
-    rows += [(c, "extra") for c in present if c not in expected and c not in ignore]
+    rows += [(c, "extra") for c in present if c not in expected]
     return spark.createDataFrame(rows, "column_name string, status string")
 
 

@@ -12,8 +12,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.operators.integrity import BROADCAST_ROWS
-from tablesmith.operators.joins import bounded_broadcast
 from tablesmith.operators.keyed import greatest_per_key
 from tablesmith.operators.mapping import apply_mapping, col
 from tablesmith.operators.model import Features, area_under_roc, score, train
@@ -39,7 +37,7 @@ def with_lookup_values(mapped: DataFrame, marital: DataFrame, education: DataFra
     for name, key, lookup in (("marital", "marital_id", marital), ("education", "education_id", education)):
         words = lookup.select(F.col(key).alias(f"_{key}"), clean_value(F.col("value")).alias(name)) \
             .where(F.col(f"_{key}").isNotNull())
-        out = out.join(bounded_broadcast(words, BROADCAST_ROWS), col(key) == F.col(f"_{key}"), "left") \
+        out = out.join(words, col(key) == F.col(f"_{key}"), "left") \
             .drop(f"_{key}")
     return out
 

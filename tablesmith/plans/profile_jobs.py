@@ -26,7 +26,7 @@ from tablesmith.operators.mapping import col, preview_rows
 from tablesmith.operators.profile import Checks, missing_counts, percent, profile_table, schema_rows
 from tablesmith.plans import bank
 from tablesmith.plans import duck as d
-from tablesmith.plans.sources import feed_for_parsing, source
+from tablesmith.plans.sources import source
 from tablesmith.session import RunClock, run_dir
 from tablesmith.sinks.reports import read_profile_json, write_profile_json
 from tablesmith.sources.files import read_table
@@ -255,7 +255,7 @@ def cleaning_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for name in (bank.BANK_FEED, bank.CAMPAIGN_RAW):
         cols = [c for c in CLEANED_COLUMNS if c[0] == name]
-        df = feed_for_parsing(spark, source_dir) if name == bank.BANK_FEED else source(spark, source_dir, name)
+        df = source(spark, source_dir, bank.BANK_FEED) if name == bank.BANK_FEED else source(spark, source_dir, name)
         counts = df.agg(*[
             agg for i, (_, _, _, src, rule) in enumerate(cols) for agg in (
                 F.count(col(src)).alias(f"_p{i}"),

@@ -77,14 +77,14 @@ class FileWarehouse:
         return dict(self._latest()[1])
 
     def read(self, name: str) -> DataFrame:
-        """The published version of ``name``; an empty frame if it is empty or was never loaded."""
+        """The published version of ``name``; an empty frame if it is empty or was never loaded.
+
+        A published folder that is lost is an error.
+        """
         path = self.current().get(name)
         if path is None:
             return self.spark.createDataFrame([], self.schemas[name])
-        try:
-            return self.spark.read.schema(self.schemas[name]).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(path)
 
     def cascade(self, names: list[str]) -> list[str]:
         """Every table that transitively references one of ``names``."""

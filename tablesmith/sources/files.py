@@ -41,6 +41,10 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     spaces, quotes, commas, line breaks and non-ASCII letters are kept; empty
     fields read as NULL. A missing path is an error.
     """
+    found = spark.read.option("header", True).csv(path).columns
+    missing = [c for c in columns if c not in found]
+    if missing:
+        raise ValueError(f"the header of {path} lacks the columns {missing}")
     return (
         spark.read.schema(text_schema(columns))
         .option("header", True)
