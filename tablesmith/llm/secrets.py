@@ -105,7 +105,8 @@ def random_strings(matches: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> Da
     limits = counts.withColumn("found", F.sum("count").over(above)).withColumn(
         "all", F.sum("count").over(Window.partitionBy("band"))).where(
         F.pow(F.lit(10.0), -F.col("step") / 10) <= rate * F.col("found") / F.col("all")).groupBy("band").agg(F.min("step").alias("least"))
-    return tested.join(limits, "band", "left").where(F.col("kind").isNull() | ~other | (F.col("step") >= F.col("least")))
+    # One row for each doubling of the length, so at most 31.
+    return tested.join(F.broadcast(limits), "band", "left").where(F.col("kind").isNull() | ~other | (F.col("step") >= F.col("least")))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
