@@ -14,20 +14,23 @@ each document in ids (u64); number of blocks, documents and ids (3 x u64). Block
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tablesmith.llm.storage import storage
 from tablesmith.session import run_dir
 
 BLOCK = 512
@@ -37,7 +40,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MAGIC = b"TOKPFOR1"
 _HEAD = struct.Struct("<IBHH")
 _BLOCKS_AT_ONCE = 1024
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 300_000
+_TOUCHING = re.compile(r" (?:(?<=\s )|(?=\s))")
+#: Byte-level BPE writes bytes as characters; those of no printable character follow U+0100 in turn.
+_BYTE_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def pack_blocks(ids: np.ndarray) -> list[bytes]:
@@ -155,36 +161,57 @@ class TokenFile:
 class WordEncoder:
     """Encode texts with a byte-level BPE tokenizer, whose pieces never cross a single space.
 
-    So a text's ids are those of its words, each with the space before it, and the
-    ids of a word seen before are remembered. Texts where white space touches another space are encoded whole.
+    So a text's ids are those of its words, each with the space before it, and the ids of a
+    word seen before are remembered. A new word of Latin letters is one piece and goes
+    straight to the tokenizer's model. Texts where white space touches another space are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        self.marks = {mark: self._encode([mark])[0] for mark in ".,;:!?"}
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words as they follow a space."""
+        others = []
+        for word in words:
+            mark = self.marks.get(word[-1:], b"")
+            letters = word[:-1] if mark else word
+            if not (letters.isalpha() and max(letters) < "\u0250"):
+                others.append(word)
+                continue
+            ids = self.known.get(letters) if mark else None
+            if ids is None:
+                piece = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                piece = "\u0120" + piece
+                ids = array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+            self.known[word] = ids + mark
+        self.known.update(zip(others, self._encode([" " + w for w in others])))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers."""
-        parts = []
-        for text in texts:
-            first, *rest = text.split(" ")
-            whole = not first or first[-1:].isspace() or any(not w or w[0].isspace() or w[-1].isspace() for w in rest)
-            parts.append([text] if whole else [first, *map(" ".__add__, rest)])
         if len(self.known) > _REMEMBERED_WORDS:
             self.known = {}
-        new = list({w for words in parts for w in words}.difference(self.known))
-        longer = {w: ids for w, ids in zip(new, self._encode(new))}
-        self.known.update((w, ids) for w, ids in longer.items() if len(w) < 40)
-        get = lambda w: self.known.get(w) or longer.get(w, b"")
-        return [np.frombuffer(b"".join(map(get, words)), "<u4") for words in parts]
+        whole = [t[:1] == " " or t[-1:] == " " or _TOUCHING.search(t) is not None for t in texts]
+        firsts, rests = [], []
+        for text, plain in zip(texts, whole):
+            first, *rest = [text] if plain else text.split(" ")
+            firsts.append(first)
+            rests.append(rest)
+        self._learn(set().union(*rests).difference(self.known))
+        return [np.frombuffer(b"".join([first, *map(self.known.__getitem__, rest)]), "<u4")
+                for first, rest in zip(self._encode(firsts), rests)]
 
 
-def _storage(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else os.path.abspath(folder))
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker, so that words learnt in one task serve the next."""
+    return WordEncoder(path)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str) -> DataFrame:
@@ -196,14 +223,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str) -> Data
     """
     spark = docs.sparkSession
     sorted_docs = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(
-        F.col("doc_id"), F.col("text")).sortWithinPartitions("doc_id", "text")
+        "doc_id").sortWithinPartitions("doc_id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _storage(folder)
+        store, path = storage(folder)
         store.create_dir(path, recursive=True)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}"
-        encoder, writer = WordEncoder(tokenizer_path), TokenWriter(store.open_output_stream(f"{path}/{name}.tokens"))
+        encoder, writer = shared_encoder(tokenizer_path), TokenWriter(store.open_output_stream(f"{path}/{name}.tokens"))
         with store.open_output_stream(f"{path}/{name}.ids") as keys:
             for batch in batches:
                 for first in range(0, batch.num_rows, 64):
@@ -226,7 +253,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     ids_crc32, the CRC-32 of its ids as little-endian unsigned 32-bit integers."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _storage(folder)
+        store, path = storage(folder)
         for batch in batches:
             for name, first_ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 with store.open_input_file(f"{path}/{name}.tokens") as source, store.open_input_file(f"{path}/{name}.ids") as keys:
@@ -235,7 +262,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     yield pa.record_batch({"doc_id": doc_ids, "start": tokens.ends[:-1] + first_ids,
                                            "n_tokens": np.diff(tokens.ends), "ids_crc32": sums})
 
-    return files.select("name", "first_ids").repartition("name").mapInArrow(
+    return files.select("name", "first_ids").repartition(max(1, files.count()), "name").mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
