@@ -40,7 +40,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MAGIC = b"TOKPFOR1"
 _HEAD = struct.Struct("<IBHH")
 _BLOCKS_AT_ONCE = 1024
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 500_000
 _TOUCHING = re.compile(r" (?:(?<=\s )|(?=\s))")
 #: Byte-level BPE writes bytes as characters; those of no printable character follow U+0100 in turn.
 _BYTE_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
