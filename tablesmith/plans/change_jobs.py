@@ -175,7 +175,9 @@ def write_transactions_by_month(spark: SparkSession, source_dir: str) -> DataFra
     feed = source(spark, source_dir, bank.BANK_FEED)
     loaded = build_transactions(feed, build_customers(feed).loaded).loaded
     path = f"{run_dir(spark, 'write_transactions_by_month')}/transactions"
-    by_month = loaded.withColumn("month", F.date_format("transaction_date", "yyyy-MM"))
+    # Gathered by month, so that a task writes few files; Spark splits months that are too large for one.
+    by_month = loaded.withColumn("month", F.date_format("transaction_date", "yyyy-MM")) \
+        .hint("rebalance", F.col("month"))
     (by_month.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("month").parquet(path))
     schema = T.StructType(list(bank.TRANSACTIONS_SPEC.schema.fields)

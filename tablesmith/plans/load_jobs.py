@@ -35,7 +35,6 @@ def _load(spark: SparkSession, source_dir: str, job: str, targets: list[str]) ->
     run = _refresh(spark, source_dir, job)
     for target in targets:
         run.load(target)
-    run.flush_audit()
     return run
 
 
@@ -87,7 +86,6 @@ def full_refresh_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _load(spark, source_dir, "full_refresh_cascade", [bank.CUSTOMERS, bank.TRANSACTIONS])
     again = Refresh(spark, source_dir, run.root, run.clock)
     again.load(bank.CUSTOMERS)
-    again.flush_audit()
     return again.warehouse.row_counts([bank.CUSTOMERS, bank.TRANSACTIONS])
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -61,12 +62,17 @@ def utc_now() -> dt.datetime:
 
 @dataclass(frozen=True)
 class RunClock:
-    """The load time stamped on rows and audit events of one run.
+    """The load time stamped on the rows of one run, and the time each of its steps ends.
 
     ``load_time`` is a naive UTC timestamp; a fixed value makes reruns repeatable.
     """
 
     load_time: dt.datetime = field(default_factory=utc_now)
+    started: float = field(default_factory=time.monotonic, compare=False)
+
+    def now(self) -> dt.datetime:
+        """The load time plus what has passed since this clock was made."""
+        return self.load_time + dt.timedelta(seconds=time.monotonic() - self.started)
 
     @property
     def run_day(self) -> str:

@@ -4,7 +4,7 @@ The stream source is a folder that the landing process adds feed files to;
 each micro-batch takes at most ``files_per_batch`` new files, oldest first.
 Every job keeps its progress in a checkpoint folder, so a restart resumes
 after the last committed batch: file sinks record their commits there, and
-stateful jobs keep their state store there too.
+running counts keep their state store there too.
 
 * ``stream_transactions`` emits each transaction once, at its first arrival;
 * ``stream_quarantine`` sets aside bad lines with all their reasons;
@@ -14,16 +14,13 @@ stateful jobs keep their state store there too.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tablesmith.functions import parse_day_first_date
 from tablesmith.functions.predicates import is_missing
+from tablesmith.operators.keyed import least_per_key
 from tablesmith.operators.mapping import apply_mapping, col
 from tablesmith.plans import bank
 from tablesmith.plans.analysis_jobs import LATE_AFTER_SECONDS, delay_seconds, transaction_moment
@@ -51,61 +48,34 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _first_line_picker(order: list[str], columns: list[str]):
-    """A state function emitting a key's first line the first time the key is seen.
+def new_transactions(lines: DataFrame, table: DataFrame) -> DataFrame:
+    """The first line of each transaction that ``table`` does not hold yet, as typed transactions.
 
-    The key's lines arrive as Arrow batches and only the best line so far is
-    kept, so a key with very many lines in one micro-batch needs constant
-    memory. It closes over plain lists only, so Spark ships it to Python
-    workers by value and the workers need nothing but pandas.
-    """
-    def earliest(frame: pd.DataFrame) -> pd.DataFrame:
-        if len(frame) > 1:
-            frame = frame.sort_values(order, na_position="first", kind="mergesort")
-        return frame.head(1)
-
-    def pick(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for batch in batches:
-            first = earliest(batch)
-            best = first if best is None else earliest(pd.concat([best, first], ignore_index=True))
-        if best is None:
-            return
-        state.update((True,))
-        yield best if list(best.columns) == columns else best[columns]
-    return pick
-
-
-def first_arrivals(lines: DataFrame) -> DataFrame:
-    """Per transaction id, the first line to arrive, emitted once and never again.
-
-    Only a boolean per key is kept in the state store; lines of one key that
-    arrive in the same batch are ordered by landing time and then by their texts.
+    Lines of one transaction are ordered by landing time and then by their texts.
     """
-    keyed = lines.where(col("TransactionID").isNotNull())
-    return keyed.groupBy("TransactionID").applyInPandasWithState(
-        _first_line_picker(list(FIRST_ARRIVAL_ORDER), [f.name for f in bank.BANK_FEED_SCHEMA.fields]),
-        outputStructType=bank.BANK_FEED_SCHEMA,
-        stateStructType=T.StructType([T.StructField("emitted", T.BooleanType())]),
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    first = least_per_key(lines.where(col("TransactionID").isNotNull()), ["TransactionID"], FIRST_ARRIVAL_ORDER)
+    return apply_mapping(first, bank.transaction_mapping()) \
+        .join(table.select("transaction_id"), "transaction_id", "left_anti").select(*bank.TRANSACTIONS_SPEC.columns)
 
 
 def stream_transactions(spark: SparkSession, landing_dir: str, table_dir: str,
                         checkpoint_dir: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """Append each transaction, typed, to ``table_dir`` at its first arrival; returns the table."""
-    typed = apply_mapping(first_arrivals(read_landed(spark, landing_dir, files_per_batch)),
-                          bank.transaction_mapping())
-    query = (typed.writeStream.format("parquet").outputMode("append")
+    """Append each transaction, typed, to ``table_dir`` at its first arrival; returns the table.
+
+    A batch that is replayed after a restart finds its transactions in the table and adds only those that are missing.
+    """
+    schema = bank.TRANSACTIONS_SPEC.schema
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(table_dir)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table = batch.sparkSession.read.schema(schema).parquet(table_dir)
+        new_transactions(batch, table).write.mode("append").parquet(table_dir)
+
+    query = (read_landed(spark, landing_dir, files_per_batch).writeStream.foreachBatch(append)
              .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start(table_dir))
+             .trigger(availableNow=True).start())
     _run(query)
-    return spark.read.schema(bank.TRANSACTIONS_SPEC.schema).parquet(table_dir)
+    return spark.read.schema(schema).parquet(table_dir)
 
 
 def stream_quarantine(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,

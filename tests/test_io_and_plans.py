@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tablesmith.operators.profile import Checks, profile_table
 from tablesmith.plans import bank, mapping_jobs, profile_jobs
+from tablesmith.plans.io_jobs import reload_warehouse_jdbc
+from tablesmith.plans.refresh import Refresh
 from tablesmith.plans.sources import source
 from tablesmith.sinks.audit import (
     AUDIT_SCHEMA,
@@ -166,3 +168,23 @@ def test_source_schemas_match_file_footers(spark, odd_dir):
     diff = header_differences(spark, ["TransactionID", "CustomerID", "Extra"],
                               ["TransactionID", "CustomerID", "CustomerDOB"])
     assert sorted(map(tuple, diff.collect())) == [("CustomerDOB", "missing"), ("Extra", "extra")]
+
+
+def test_refresh_from_csv_and_database_into_a_database(spark, odd_dir, scratch):
+    source_url, target_url = (f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true" for _ in range(2))
+    tables = {n: spark.read.parquet(f"{odd_dir}/{n}.parquet") for n in
+              (bank.BANK_FEED, bank.MARITAL_RAW, bank.EDUCATION_RAW, bank.CAMPAIGN_RAW)}
+    tables[bank.BANK_FEED].select(*bank.FEED_TEXT_COLUMNS).write.option("header", True).option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/feed")
+    landed = F.lit("2025-01-01").cast("timestamp")
+    readers = {bank.BANK_FEED: lambda: read_csv_text(spark, f"{scratch}/feed", bank.FEED_TEXT_COLUMNS)
+               .withColumn("landed_at", landed)}
+    for name in (bank.MARITAL_RAW, bank.EDUCATION_RAW, bank.CAMPAIGN_RAW):
+        tables[name].write.jdbc(source_url, name, properties=DERBY)
+        readers[name] = lambda n=name: spark.read.jdbc(source_url, n, properties=DERBY)
+    got = reload_warehouse_jdbc(spark, "", target_url, DERBY, nan_as_null=True, readers=readers, root=f"{scratch}/run")
+    run = Refresh(spark, "", f"{scratch}/run")
+    assert {r.table_name: r.rows for r in got.collect()} == {
+        r.table_name: r.rows_loaded for r in run.row_counts().collect()}
+    assert spark.read.jdbc(target_url, bank.TRANSACTIONS, properties=DERBY).count() > 0
+    assert read_audit(spark, run.audit_path).where("step = 'Load_DB' AND status = 'success'").count() == 5

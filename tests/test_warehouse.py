@@ -130,9 +130,48 @@ def test_resume_loads_what_a_stopped_run_left(spark, odd_dir, scratch):
     stopped = Refresh(spark, odd_dir, scratch, FIXED)
     stopped.load(bank.CUSTOMERS)
     stopped.load(bank.MARITAL_STATUS)
-    stopped.flush_audit()
     again = Refresh(spark, odd_dir, scratch, FIXED)
     assert again.resume() == [bank.TRANSACTIONS, bank.EDUCATION_STATUS, bank.CAMPAIGN_DEPOSIT]
     assert again.table(bank.CAMPAIGN_DEPOSIT).count() > 0
     assert again.table(bank.TRANSACTIONS).count() > 0
     assert Refresh(spark, odd_dir, scratch, FIXED).resume() == []
+
+
+def test_resume_after_a_run_that_was_killed(spark, odd_dir, scratch):
+    Refresh(spark, odd_dir, scratch, FIXED).run(profile=False)
+    killed = Refresh(spark, odd_dir, scratch, FIXED)
+
+    def stop(target):
+        raise KeyboardInterrupt
+
+    whole_load, killed.load = killed.load, lambda t: whole_load(t) if t == bank.CUSTOMERS else stop(t)
+    with pytest.raises(KeyboardInterrupt):
+        killed.run(profile=False)
+    assert killed.table(bank.TRANSACTIONS).count() == 0
+    again = Refresh(spark, odd_dir, scratch, FIXED)
+    assert again.resume() == bank.LOAD_ORDER[1:]
+    assert again.table(bank.TRANSACTIONS).count() > 0
+    assert Refresh(spark, odd_dir, scratch, FIXED).resume() == []
+
+
+def test_failed_profile_is_logged_and_repaired_once(spark, odd_dir, scratch, monkeypatch):
+    def broken(*args, **kwargs):
+        raise ValueError("no room for the report")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("tablesmith.plans.refresh.profile_and_report", broken)
+        run = Refresh(spark, odd_dir, scratch, FIXED)
+        with pytest.raises(ValueError):
+            run.run()
+    rows = read_audit(spark, run.audit_path)
+    assert rows.where(F.col("status") == "failed").select("process").distinct().collect() == [("extraction",)]
+    assert rows.select("etl_date").distinct().count() == rows.count()
+    assert Refresh(spark, odd_dir, scratch, FIXED).resume() == bank.LOAD_ORDER
+    assert Refresh(spark, odd_dir, scratch, FIXED).resume() == []
+
+
+def test_empty_sources_load_empty_tables(spark, scratch):
+    readers = {name: lambda s=schema: spark.createDataFrame([], s) for name, schema in bank.SOURCE_SCHEMAS.items()}
+    run = Refresh(spark, scratch, f"{scratch}/run", FIXED, readers)
+    assert {r.rows_loaded for r in run.run(profile=False).collect()} == {0}
+    assert Refresh(spark, scratch, f"{scratch}/run", FIXED, readers).resume() == []
