@@ -36,6 +36,7 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 BANK_FEED = "bank_feed"
 CAMPAIGN_RAW = "campaign_raw"
 CAMPAIGN_UPDATES = "campaign_updates"
+CAMPAIGN_CHANGES = "campaign_changes"
 MARITAL_RAW = "marital_raw"
 EDUCATION_RAW = "education_raw"
 ETL_AUDIT = "etl_audit"
@@ -56,6 +57,9 @@ CAMPAIGN_SCHEMA = _schema(
     ("poutcome", S), ("subscribed_deposit", B), ("created_at", TS), ("updated_at", TS),
 )
 
+CAMPAIGN_CHANGES_SCHEMA = T.StructType(
+    list(_schema(("change_id", L), ("op", S)).fields) + list(CAMPAIGN_SCHEMA.fields))
+
 MARITAL_SCHEMA = _schema(("marital_id", I), ("value", S), ("created_at", TS), ("updated_at", TS))
 EDUCATION_SCHEMA = _schema(("education_id", I), ("value", S), ("created_at", TS), ("updated_at", TS))
 
@@ -73,6 +77,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     BANK_FEED: BANK_FEED_SCHEMA,
     CAMPAIGN_RAW: CAMPAIGN_SCHEMA,
     CAMPAIGN_UPDATES: CAMPAIGN_SCHEMA,
+    CAMPAIGN_CHANGES: CAMPAIGN_CHANGES_SCHEMA,
     MARITAL_RAW: MARITAL_SCHEMA,
     EDUCATION_RAW: EDUCATION_SCHEMA,
     ETL_AUDIT: AUDIT_SCHEMA,

@@ -11,6 +11,7 @@ feed is reduced inside each map task rather than sorted in one reducer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -87,7 +88,11 @@ def customer_winners(feed: DataFrame) -> DataFrame:
 
 def build_customers(feed: DataFrame) -> Built:
     """Deduplicated, mapped customers; winners with over-long text are quarantined."""
-    winners = customer_winners(feed)
+    return check_customers(customer_winners(feed))
+
+
+def check_customers(winners: DataFrame) -> Built:
+    """The customers of feed lines that hold each ``CustomerID`` once."""
     mapped = apply_mapping(winners, bank.customer_mapping() + [("rows", col("rows"))])
     limits = bank.CUSTOMERS_SPEC.max_lengths
     long_flag = F.lit(False)
@@ -111,7 +116,15 @@ def transaction_winners(feed: DataFrame) -> DataFrame:
 
 
 def build_transactions(feed: DataFrame, customers: DataFrame) -> Built:
-    """Deduplicated, mapped transactions; those whose customer was not loaded are quarantined.
+    """Deduplicated, mapped transactions; those whose customer was not loaded are quarantined."""
+    return check_transactions(transaction_winners(feed), customers)
+
+
+def check_transactions(winners: DataFrame, customers: DataFrame,
+                       extra: Sequence[tuple[str, Column]] = ()) -> Built:
+    """The transactions of feed lines that hold each ``TransactionID`` once.
+
+    ``extra`` names further values of the line to carry beside the table's columns.
 
     The customer check first reduces the transactions to their distinct
     customer ids and finds the ids missing from ``customers``; only that set
@@ -119,8 +132,7 @@ def build_transactions(feed: DataFrame, customers: DataFrame) -> Built:
     measured size is small, and otherwise splits the hot customer's partition
     across tasks in the sort-merge join.
     """
-    winners = transaction_winners(feed)
-    mapped = apply_mapping(winners, bank.transaction_mapping() + [("rows", col("rows"))])
+    mapped = apply_mapping(winners, bank.transaction_mapping() + [("rows", col("rows")), *extra])
     used = mapped.select("customer_id").where(col("customer_id").isNotNull()).distinct()
     missing = used.join(customers.select("customer_id"), "customer_id", "left_anti") \
         .withColumn("_orphan", F.lit(True))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-SOURCE_TABLES = ["bank_feed", "campaign_raw", "campaign_updates", "marital_raw",
+SOURCE_TABLES = ["bank_feed", "campaign_raw", "campaign_updates", "campaign_changes", "marital_raw",
                  "education_raw", "etl_audit", "wh_customers"]
 
 
