@@ -19,6 +19,7 @@ from tablesmith.session import run_dir
 
 MAX_REPEATS = 3
 SLOT_ROWS = 5_000
+DRAW_SEED = 7
 
 
 def word_count(text: str = "text") -> Column:
@@ -66,25 +67,26 @@ def _running(rows: DataFrame, keys: list[str], slot: str, order: list[str], valu
         out, F.col(out) + F.col("_offset")).drop("_offset", *(f"_{k}" for k in (*keys, slot)))
 
 
-def mix_plan(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 7) -> DataFrame:
-    """How often the mix takes each document.
+def _draw() -> Column:
+    """The hash that shuffles documents within their source."""
+    return F.xxhash64(F.lit(DRAW_SEED), "doc_id")
 
-    Returns doc_id, size (words), source_size, target, taken (words, repeats
-    counted), copies and finish_time (of the first copy), in order of finishing
-    time. The same rows give the same plan in every run. Empty and NULL texts have
-    size 0 and take nothing; NULL is a source like any other; repeated rows count each.
-    """
+
+def _slot(draw: Column, source_rows: Column) -> Column:
+    """The slot of its source in which a document stands."""
+    return F.floor((F.shiftrightunsigned(draw, 11) / F.lit(float(2**53))) * F.ceil(source_rows / SLOT_ROWS))
+
+
+def _queue(docs: DataFrame, folder: str, max_repeats: int) -> DataFrame:
+    """Each document's place in its source (slot, draw), its finishing time and how often it is taken."""
     spark = docs.sparkSession
-    folder = run_dir(spark, "source-mix")
-    docs.select("doc_id", "source", word_count().alias("size"),
-                F.xxhash64(F.lit(seed), "doc_id").alias("draw")).write.parquet(f"{folder}/sizes")
+    docs.select("doc_id", "source", word_count().alias("size"), _draw().alias("draw")).write.parquet(f"{folder}/sizes")
     sizes = spark.read.parquet(f"{folder}/sizes")
     sources = cyclic_weights(sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("source_rows")))
     targets = source_targets(sources, max_repeats).withColumnRenamed("source", "_source")
-    slots = F.ceil(F.col("source_rows") / SLOT_ROWS)
     placed = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn(
-        "slot", F.floor((F.shiftrightunsigned("draw", 11) / F.lit(float(2**53))) * slots))
+        "slot", _slot(F.col("draw"), F.col("source_rows")))
     _running(placed, ["source"], "slot", ["draw", "doc_id", "size"], "size", "reached").write.parquet(f"{folder}/queue")
     queue = spark.read.parquet(f"{folder}/queue")
 
@@ -106,18 +108,42 @@ def mix_plan(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 7) ->
             F.col("upto") <= F.lit(budget)).agg(F.max("finish")).first()[0]
         stop = last["slot"] / (rows // SLOT_ROWS + 1) if stop is None else stop
     taken = sum((F.coalesce(finish(t) <= F.lit(stop), F.lit(False)).cast("int") for t in range(max_repeats)), F.lit(0))
-    return queue.select("doc_id", "size", "source_size", "target", (F.col("size") * taken).alias("taken"),
-                        taken.alias("copies"), finish(0).alias("finish_time")).orderBy("finish_time", "doc_id")
+    return queue.withColumn("copies", taken).withColumn("finish_time", finish(0))
+
+
+def mix_plan(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """How often the mix takes each document.
+
+    Returns doc_id, size (words), source_size, target, taken (words, repeats
+    counted), copies and finish_time (of the first copy), in order of finishing
+    time. The same rows give the same plan in every run. Empty and NULL texts have
+    size 0 and take nothing; NULL is a source like any other; repeated rows count each.
+    """
+    queue = _queue(docs, run_dir(docs.sparkSession, "source-mix"), max_repeats)
+    return queue.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+                        "copies", "finish_time").orderBy("finish_time", "doc_id")
 
 
 def mixed_documents(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The rows of ``docs`` that the mix takes, all columns, each as often as it is taken.
 
-    ``docs`` has each doc_id once.
+    ``docs`` has each doc_id once. Copies never increase along a source's queue, so the last place
+    that is taken once, twice and so on tells every document's copies. Only these few places per
+    source meet the documents, and the texts are not shuffled.
     """
-    turns = mix_plan(docs, max_repeats).where("copies > 0").select(
-        "doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_turn"))
-    return docs.join(turns, "doc_id").select(docs.columns)
+    folder = run_dir(docs.sparkSession, "source-mix")
+    place = F.struct("slot", "draw", "doc_id")
+    ends = _queue(docs, folder, max_repeats).groupBy("source").agg(
+        F.first("source_rows").alias("source_rows"),
+        *[F.max(F.when(F.col("copies") > t, place)).alias(f"end_{t}") for t in range(max_repeats)])
+    # Stored, so that Spark knows how small the table is when it plans the join.
+    ends.select(F.struct("*").alias("_ends")).write.parquet(f"{folder}/ends")
+    ends = docs.sparkSession.read.parquet(f"{folder}/ends")
+    here = F.struct(_slot(_draw(), F.col("_ends.source_rows")).alias("slot"), _draw().alias("draw"), "doc_id")
+    copies = sum((F.coalesce(here <= F.col(f"_ends.end_{t}"), F.lit(False)).cast("int") for t in range(max_repeats)),
+                 F.lit(0))
+    return docs.join(ends, docs["source"].eqNullSafe(F.col("_ends.source"))).select(
+        *docs.columns, F.explode(F.array_repeat(F.lit(1), copies)).alias("_turn")).drop("_turn")
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

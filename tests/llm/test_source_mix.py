@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -46,7 +46,9 @@ def test_each_source_meets_its_target(spark, monkeypatch):
     assert all(abs(taken[s] - expected[s]) <= 61 for s in size)
     assert sum(taken.values()) <= sum(size.values())
     assert {r.doc_id: r for r in source_mix.mix_plan(docs.repartition(3)).collect()} == plan
-    assert source_mix.mixed_documents(docs).count() == sum(r.copies for r in plan.values())
+    mixed = source_mix.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert Counter(r.doc_id for r in mixed.collect()) == Counter({i: r.copies for i, r in plan.items() if r.copies})
 
 
 def test_empty_table(spark):
