@@ -1,6 +1,7 @@
 """Reject documents by simple counts and by perplexity bands for each language.
 
-A language model counted on all documents gives each text a perplexity per byte. Text far
+Two language models, each counted on half of the documents, give the texts of the other half a
+perplexity per byte, so no text is judged by a model that has learnt it. Text far
 more surprising than others of its language is noise, and text far less surprising is
 boilerplate or repetition. The bands lie three interquartile ranges outside the quartiles of
 the logarithm, so they adapt to each language and leave ordinary documents alone.
@@ -12,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.llm import kneser_ney
@@ -58,21 +60,29 @@ def count_rules(piece: Slice) -> np.ndarray:
                      np.bincount(text[repeated], minlength=piece.size)], 1).astype(np.int64)
 
 
-def measure(docs: DataFrame, model: SortedArrays | None) -> DataFrame:
-    """Rows (doc_id, lang, counts, surprise): surprise is the log10 perplexity per byte."""
-    sent = docs.sparkSession.sparkContext.broadcast(model or SortedArrays("", []))
+def text_half(text: str = "text") -> Column:
+    """0 or 1 for each text; texts that the model reads alike are in the same half."""
+    as_read = F.translate(F.lower(F.coalesce(text, F.lit(""))), "\t\n\v\f\r", " " * 5)
+    return F.pmod(F.xxhash64(as_read), F.lit(2)).cast("int")
+
+
+def measure(docs: DataFrame, models: list[SortedArrays | None]) -> DataFrame:
+    """Rows (doc_id, lang, counts, surprise): surprise is the log10 perplexity per byte under the model of the text's half."""
+    sent = docs.sparkSession.sparkContext.broadcast([model or SortedArrays("", []) for model in models])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, surprise = [np.empty((0, len(COUNTS)), np.int64)], [np.empty(0)]
-            for piece in text_slices(batch.column(2)):
-                counts.append(count_rules(piece))
-                surprise.append(-kneser_ney.text_scores(sent.value, piece, ORDER) / (np.diff(piece.bounds) + 1))
-            yield pa.record_batch([*batch.columns[:2], *map(pa.array, np.concatenate(counts).T.copy()),
-                                   pa.array(np.concatenate(surprise))], ["doc_id", "lang", *COUNTS, "surprise"])
+        for mixed in batches:
+            for half, model in enumerate(sent.value):
+                batch = mixed.filter(pc.equal(mixed.column(3), half))
+                counts, surprise = [np.empty((0, len(COUNTS)), np.int64)], [np.empty(0)]
+                for piece in text_slices(batch.column(2)):
+                    counts.append(count_rules(piece))
+                    surprise.append(-kneser_ney.text_scores(model, piece, ORDER) / (np.diff(piece.bounds) + 1))
+                yield pa.record_batch([*batch.columns[:2], *map(pa.array, np.concatenate(counts).T.copy()),
+                                       pa.array(np.concatenate(surprise))], ["doc_id", "lang", *COUNTS, "surprise"])
 
     columns = ", ".join(f"{c} long" for c in COUNTS)
-    return docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "lang", "text", text_half()).mapInArrow(
         scan, f"doc_id long, lang string, {columns}, surprise double")
 
 
@@ -85,7 +95,7 @@ def apply_rules(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     """
     spark = docs.sparkSession
     path = run_dir(spark, "quality-rules")
-    measure(docs, kneser_ney.train(docs, ORDER)).withColumn(
+    measure(docs, [kneser_ney.train(docs.where(text_half() == other), ORDER) for other in (1, 0)]).withColumn(
         "base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")).write.parquet(path)
     rows = spark.read.parquet(path)
     quartiles = F.percentile_approx("surprise", [0.25, 0.75], 1000)

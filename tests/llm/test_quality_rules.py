@@ -37,3 +37,15 @@ def test_counts_and_bands(spark):
         assert found[doc_id].base_failed == failed and not (failed and found[doc_id].kept)
     assert all(found[i].kept for i in range(60)) and not found[60].kept
     assert quality_rules.apply_rules(docs.limit(0)).count() == 0
+
+
+def test_noise_is_rejected_however_much_there_is(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("etaoinshrdlu", [12, 9, 8, 8, 7, 7, 6, 6, 6, 4, 4, 3], k=rng.randint(2, 8))) for _ in range(2000)]
+    clean = [" ".join(rng.choices(words, k=200)) for _ in range(600)]
+    # Random letters, made up for the test.
+    noise = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(400)) for _ in range(40)]
+    for n in (1, 12, 40):
+        docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(clean + noise[:n] + noise[:1])], "doc_id long, text string, lang string")
+        kept = {r.doc_id for r in quality_rules.apply_rules(docs.repartition(4)).where("kept").collect()}
+        assert len([i for i in kept if i < 600]) >= 590 and not [i for i in kept if i >= 600], n
