@@ -2,24 +2,30 @@
 
 Keys and tokens that follow no known form still look random, which words do not. Each long
 run of key characters is read in the smallest alphabet that fits it (hexadecimal, base 32
-or base 64). A chi-squared statistic measures how evenly it uses the alphabet, compared with what words
-of the same length would give; tests of runs and of serial correlation must find no pattern.
+or base 64). A likelihood ratio tells how much better random characters of this alphabet explain
+it than text does, with its letter frequencies and its rare changes between letters and digits.
+A chi-squared test of even use, and tests of runs and of serial correlation, must find no pattern.
 The false-discovery rate is held separately for each range of lengths.
 All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{12,}", "hex": "[0-9a-f]{32,}", "random": "[A-Za-z0-9+/_-]{20,}"}
 FALSE_DISCOVERY_RATE = 0.001
-#: Largest deviation, in standard deviations, at which runs and serial correlation still count as patternless.
+#: Largest deviation, in standard deviations, at which evenness, runs and serial correlation still count as patternless.
 MAX_DEVIATION = 3.0
-#: Chance that two letters of ordinary text are equal.
-TEXT_REPEAT = 0.066
+#: How often each letter from a to z occurs in 1,000 letters of English text.
+LETTERS = (82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1)
+#: Chance that a character of ordinary text is of another sort than the one before: lower case, upper case, digit or sign.
+#: Names in program code, which have many such changes, still count as text.
+TEXT_CHANGE = 0.2
 
 _HEX = "0123456789abcdef"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -50,16 +56,27 @@ def find_matches(docs: DataFrame) -> DataFrame:
     return each.select("row", "doc_id", "kind", "value", (so_far - F.col("size")).alias("start"), so_far.alias("end"))
 
 
-def _text_likeness(value: Column, alphabet: Column, size: Column) -> Column:
-    """The chance that words of this length use the alphabet as evenly as ``value``, by a normal approximation."""
+def _text_likeness(value: Column, size: Column) -> Column:
+    """A bound for the chance that text is as much better explained by random characters as ``value`` is.
+
+    Text reaches a likelihood ratio of x with a chance of 1 / x at most, whatever its length.
+    """
+    n = F.length(value).cast("double")
+    logs = [*(math.log(x / sum(LETTERS)) for x in LETTERS), *[-math.log(10)] * 10, *[-math.log(2)] * 2]
+    places = F.transform(F.split(F.lower(value), ""), lambda c: F.call_function("locate", c, F.lit(_BASE64[26:])))
+    letters = F.aggregate(places, F.lit(0.0), lambda total, at: total + F.element_at(F.lit(logs), at))
+    sorts = F.call_function("translate", value, F.lit(_BASE64), F.lit("U" * 26 + "l" * 26 + "0" * 10 + "+" * 2))
+    changes = F.regexp_count(sorts, F.lit(r"U+|l+|0+|\++")) - 1
+    text = letters - math.log(4) + changes * math.log(TEXT_CHANGE / 3) + (n - 1 - changes) * math.log(1 - TEXT_CHANGE)
+    return F.exp(F.least(text + n * F.log(size), F.lit(0.0)))
+
+
+def _even_deviation(value: Column, alphabet: Column, size: Column) -> Column:
+    """By how many standard deviations the chi-squared statistic of the alphabet's use is too high."""
     n = F.length(value).cast("double")
     squares = F.aggregate(F.split(alphabet, ""), F.lit(0.0), lambda total, c: total + F.pow(
         n - F.length(F.replace(value, c, F.lit(""))), F.lit(2.0)))
-    chi = squares * size / n - n
-    extra = F.lit(TEXT_REPEAT) * size - 1
-    extra = F.greatest(extra, F.lit(0.5))
-    z = (chi - (size - 1 + n * extra)) / F.sqrt(2 * (size - 1) + 4 * n * extra)
-    return 1 / (1 + F.exp(-1.5976 * z - 0.070566 * z * z * z))
+    return (squares * size / n - n - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / n))
 
 
 def _run_deviation(value: Column, alphabet: Column, size: Column) -> Column:
@@ -96,8 +113,9 @@ def random_strings(matches: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> Da
     value = F.when(kind == "hex", F.lower("value")).otherwise(cleaned)
     alphabet = F.when(kind == "hex", _HEX).when(kind == "base32", _BASE32).otherwise(_BASE64)
     size = F.length(alphabet).cast("double")
-    patternless = (_run_deviation(value, alphabet, size) <= MAX_DEVIATION) & (_serial_deviation(value, alphabet) <= MAX_DEVIATION)
-    chance = F.when(patternless, F.greatest(_text_likeness(value, alphabet, size), F.lit(1e-30))).otherwise(F.lit(1.0))
+    patternless = (_even_deviation(value, alphabet, size) <= MAX_DEVIATION) & (
+        _run_deviation(value, alphabet, size) <= MAX_DEVIATION) & (_serial_deviation(value, alphabet) <= MAX_DEVIATION)
+    chance = F.when(patternless, F.greatest(_text_likeness(value, size), F.lit(1e-30))).otherwise(F.lit(1.0))
     tested = matches.withColumn("step", F.when(other, F.floor(-10 * F.log10(chance)))).withColumn(
         "band", F.when(other, F.floor(F.log2(F.length("value").cast("double")))))
     counts = tested.where(other).groupBy("band", "step").count()

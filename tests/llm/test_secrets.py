@@ -38,3 +38,16 @@ def test_known_forms_and_random_strings(spark):
     caught = [i for i in range(n_base, len(texts)) if found[i].spans]
     assert len([i for i in caught if i < n_base + 20]) >= 17 and all(i < n_base + 20 for i in caught)
     assert secrets.find_secrets(docs.limit(0)).count() == 0
+
+
+def test_rare_keys_of_usual_lengths(spark):
+    """One key, made up for the test, in 1,000 candidates of each range of lengths."""
+    rng = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    words = ["user", "Account", "report", "summary", "INDEX", "value", "2024", "water", "house", "number", "street", "evening"]
+    names = [rng.choice("_-/").join(rng.choices(words, k=rng.randint(4, 8))) for _ in range(28_000)]
+    forms = [(letters + "234567", 32), ("0123456789ABCDEF", 40), (letters + letters.lower() + "0123456789+/", 24)]
+    keys = ["".join(rng.choices(alphabet, k=n)) for alphabet, n in forms for _ in range(8)]
+    docs = spark.createDataFrame([(i, f"see {v} now") for i, v in enumerate(keys + [n for n in names if len(n) >= 20])], "doc_id long, text string")
+    found = {r.doc_id for r in secrets.find_secrets(docs.repartition(4)).where("size(spans) > 0").collect()}
+    assert all(len([i for i in found if 8 * k <= i < 8 * k + 8]) >= 7 for k in range(3)) and max(found) < len(keys)
