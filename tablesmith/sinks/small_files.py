@@ -12,12 +12,13 @@ def _located(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Write a new file; it appears under its name only once it is complete."""
+    """Write a new file; it appears under its name only once it is complete. A name that is taken is an error."""
     hidden, files = _located(spark, f"{folder}/.{name}")
     out = files.create(hidden, True)
     out.write(text.encode())
     out.close()
-    if not files.rename(hidden, _located(spark, f"{folder}/{name}")[0]):
+    target = _located(spark, f"{folder}/{name}")[0]
+    if files.exists(target) or not files.rename(hidden, target):
         raise OSError(f"could not write {folder}/{name}")
 
 
@@ -28,3 +29,12 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     names = [status.getPath().getName() for status in files.listStatus(place)]
     return sorted(n for n in names if not n.startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    place, files = _located(spark, path)
+    stream = files.open(place)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

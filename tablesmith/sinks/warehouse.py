@@ -1,11 +1,15 @@
-"""A versioned Parquet warehouse with safe full refresh.
+"""A versioned Parquet warehouse with safe full refresh and merges that rewrite only what they touch.
 
 Each table version is written to its own folder and becomes visible only when
-a new manifest version names it. A manifest version is one small Parquet file
-that lists every table's current folder, appended in a single write, so
+a new manifest version names it. A manifest version is one small file
+that lists every table's current folders, written at once, so
 readers see either the old set of tables or the new set, never a half-written
 table. A failed write leaves the previous versions readable.
 
+A table may be divided into buckets by a hash of its key. Its versions are then folders of
+single buckets: a merge reads and rewrites the buckets of the keys it changes, and the
+manifest keeps the folders of all others.
+
 A full refresh of a table also publishes every table that references it as
 empty, as ``TRUNCATE ... CASCADE`` does in a relational warehouse, until those
 tables are reloaded. Nothing is ever deleted: old versions stay on disk for
@@ -15,76 +19,107 @@ writes a warehouse at a time; it keeps the manifest it read and wrote.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("path", T.StringType()),
-])
+from tablesmith.operators.mapping import col
+from tablesmith.sinks.small_files import file_names, read_text, write_text
 
 STAMP_FIELDS = [T.StructField("created_at", T.TimestampType()),
                 T.StructField("updated_at", T.TimestampType())]
 
+# The one folder of a table that is not divided is listed under this name.
+WHOLE = "whole"
+# Partition columns of a written set of buckets: rows to publish or not, and the bucket.
+KEPT, BUCKET = "kept_row", "key_bucket"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A table's rows divided by a hash of ``key``. More buckets mean that a small merge rewrites less."""
+
+    key: str
+    count: int
+
+    def of(self, key: Column) -> Column:
+        """The bucket of a key value."""
+        return F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int")
+
 
 class FileWarehouse:
     """Tables under ``root``, each with a fixed schema, published through a manifest.
 
     ``schemas`` gives each table's stored columns; ``dependants`` names, for each
-    table, the tables whose rows reference it.
+    table, the tables whose rows reference it; ``buckets`` divides the tables it names.
     """
 
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, T.StructType],
-                 dependants: Mapping[str, list[str]] | None = None):
+                 dependants: Mapping[str, list[str]] | None = None, buckets: Mapping[str, Buckets] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
         self.dependants = {k: list(v) for k, v in (dependants or {}).items()}
-        self._state: tuple[int, dict[str, str | None]] | None = None
+        self.buckets = dict(buckets or {})
+        self._state: tuple[int, dict[str, dict[str, str]]] | None = None
 
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
-    def _latest(self) -> tuple[int, dict[str, str | None]]:
-        """The newest manifest version and its table -> folder map (None: published empty).
+    def _latest(self) -> tuple[int, dict[str, dict[str, str]]]:
+        """The newest manifest version and, for each table, its folders by bucket.
 
-        Only the newest version's rows (one per table) are brought to the
-        driver, and only once per warehouse object; this object's own commits
-        keep it current.
+        The manifest is read once per warehouse object; this object's own commits keep it current.
         """
         if self._state is None:
-            try:
-                manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-                version = manifest.agg(F.max("version")).first()[0] or 0
-                rows = manifest.where(F.col("version") == version).collect()
-            except AnalysisException:
-                version, rows = 0, []
-            self._state = (version, {r["table_name"]: r["path"] for r in rows})
+            versions = file_names(self.spark, self.manifest_path)
+            self._state = (int(versions[-1]), json.loads(read_text(self.spark, f"{self.manifest_path}/{versions[-1]}"))) \
+                if versions else (0, {})
         return self._state
 
     def version(self) -> int:
         return self._latest()[0]
 
-    def current(self) -> dict[str, str | None]:
-        """Table name -> folder of its published version (None when published empty)."""
-        return dict(self._latest()[1])
+    def current(self) -> dict[str, dict[str, str]]:
+        """Table name -> folders of its published version, by bucket (none when published empty)."""
+        return {name: dict(folders) for name, folders in self._latest()[1].items()}
 
-    def read(self, name: str) -> DataFrame:
-        """The published version of ``name``; an empty frame if it is empty or was never loaded.
+    def read(self, name: str, buckets: Collection[int] | None = None,
+             pending: Mapping[str, str | None] | None = None) -> DataFrame:
+        """The published version of ``name``, or only the given ``buckets`` of it.
 
-        A published folder that is lost is an error.
+        The frame is empty if the table is empty or was never loaded. A published folder that is lost is an error.
+        ``pending`` has folders written but not yet committed, which take the place of the published ones.
         """
-        path = self.current().get(name)
-        if path is None:
+        folders = self.current().get(name, {}) | dict(pending or {})
+        wanted = None if buckets is None else {str(b) for b in buckets}
+        paths = [path for bucket, path in folders.items() if path and (wanted is None or bucket in wanted)]
+        if not paths:
             return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(path)
+        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
+
+    def write_buckets(self, name: str, rows: DataFrame, touched: Collection[int],
+                      kept: Column | None = None) -> tuple[str, dict[str, str | None]]:
+        """Write the new rows of the ``touched`` buckets of a divided table, to be published by ``commit``.
+
+        Rows where ``kept`` is not true are stored beside them but never published. Returns the folder of all
+        rows, and for each touched bucket its new folder (None if no row is left).
+        """
+        spec, path = self.buckets[name], self.version_path(name)
+        divided = rows.withColumns({KEPT: F.lit(True) if kept is None else F.coalesce(kept, F.lit(False)),
+                                    BUCKET: spec.of(col(spec.key))})
+        divided.hint("rebalance", F.col(BUCKET)).write.mode("errorifexists").partitionBy(KEPT, BUCKET).parquet(path)
+        written = set(file_names(self.spark, f"{path}/{KEPT}=true"))
+        folders = {str(b): f"{path}/{KEPT}=true/{BUCKET}={b}" if f"{BUCKET}={b}" in written else None for b in touched}
+        if len(written) > sum(f is not None for f in folders.values()):
+            raise ValueError(f"{name}: rows outside the buckets {sorted(touched)} would be lost")
+        return path, folders
 
     def cascade(self, names: list[str]) -> list[str]:
         """Every table that transitively references one of ``names``."""
@@ -101,7 +136,7 @@ class FileWarehouse:
         """A new folder for the next version of ``name``; nothing is published until ``commit``."""
         return f"{self.root}/{name}/v{self.version() + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, str | None]:
+    def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, dict[str, str]]:
         """Write a new version of each table in ``tables`` and publish them together."""
         paths = {}
         for name, df in tables.items():
@@ -114,24 +149,22 @@ class FileWarehouse:
         """``df`` as the table's columns, in order and cast to their types."""
         return df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in self.schemas[name].fields])
 
-    def commit(self, paths: Mapping[str, str]) -> dict[str, str | None]:
-        """Publish already written folders as the new versions of their tables.
+    def commit(self, paths: Mapping[str, str | Mapping[str, str | None]]) -> dict[str, dict[str, str]]:
+        """Publish already written folders: a whole new version of a table, or new versions of some of its buckets.
 
         Tables that reference a published table and are not themselves in
-        ``paths`` are published empty. One manifest file is appended, so the
-        whole change becomes visible at once. Returns the new table -> folder map.
+        ``paths`` are published empty. One manifest file is written, so the
+        whole change becomes visible at once. Returns the new folders of all tables.
         """
-        version, current = self._latest()
-        version += 1
-        current = dict(current)
-        current.update(paths)
+        version, current = self._latest()[0] + 1, self.current()
+        for name, given in paths.items():
+            folders = {WHOLE: given} if isinstance(given, str) else current.get(name, {}) | dict(given)
+            current[name] = {bucket: path for bucket, path in folders.items() if path}
         for name in self.cascade(list(paths)):
-            current[name] = None
-        entries = [(version, name, path) for name, path in sorted(current.items())]
-        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.manifest_path)
+            current[name] = {}
+        write_text(self.spark, self.manifest_path, f"{version:010d}", json.dumps(current, sort_keys=True))
         self._state = (version, current)
-        return dict(current)
+        return self.current()
 
     def row_counts(self, names: list[str]) -> DataFrame:
         """``table_name, rows`` for the published version of each table (Parquet footers only)."""

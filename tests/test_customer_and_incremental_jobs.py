@@ -102,6 +102,60 @@ def test_batches_end_where_a_full_load_would(spark, sf_small, scratch):
         assert r.created_at == created.get(r.customer_id, r.updated_at)
 
 
+def full_load(feed):
+    customers = build_customers(feed).loaded
+    return {bank.CUSTOMERS: customers, bank.TRANSACTIONS: build_transactions(feed, customers).loaded}
+
+
+def held_rows(tables, name):
+    return normalize(tables.warehouse.read(name).drop("created_at", "updated_at").collect())
+
+
+def test_month_in_parts_and_lines_of_one_moment(spark, sf_small, scratch):
+    """A feed that is read while its month goes on loses no line, not even of the moment it was read."""
+    feed = source(spark, sf_small, bank.BANK_FEED).where(F.col("landed_at") < "2024-08-20")
+    moment = F.lit("2024-07-20").cast("timestamp")
+    feed = feed.withColumn("landed_at", F.when(F.col("landed_at").between("2024-07-19", "2024-07-21"), moment).otherwise(F.col("landed_at")))
+    then = feed.where(F.col("landed_at") == moment)
+    half = then.where(F.crc32("TransactionID") % 2 == 0)
+    assert 0 < half.count() < then.count()
+    before = feed.where(F.col("landed_at") < moment)
+    tables = FeedTables(spark, scratch, buckets=3)
+    assert tables.catch_up(before.unionAll(half)) == ["2024-07"]
+    assert tables.catch_up(before.unionAll(then)) == ["2024-07"]
+    assert FeedTables(spark, scratch, buckets=3).catch_up(feed) == ["2024-07", "2024-08"]
+    assert tables.catch_up(feed.limit(0)) == [] == FeedTables(spark, scratch, buckets=3).catch_up(feed)
+    for name, rows in full_load(feed).items():
+        assert held_rows(FeedTables(spark, scratch, buckets=3), name) == normalize(rows.collect())
+
+
+def test_small_batch_rewrites_only_its_buckets(spark, scratch):
+    """Lines made up for the test: a customer whose location becomes too long takes their transactions along."""
+    def line(number, customer, day, location="Pune"):
+        return (f"T{number}", customer, "1/1/90", "M", location, "5", f"{day}/7/24", "1", "9", dt.datetime(2024, 7, day))
+
+    def lines(rows):
+        return spark.createDataFrame(rows, bank.BANK_FEED_SCHEMA)
+
+    first = [line(i, f"C{i % 40}", 1) for i in range(200)]
+    tables = FeedTables(spark, scratch, buckets=32)
+    tables.catch_up(lines(first))
+    before = tables.warehouse.current()
+    second = [*first, line(900, "C7", 2)]
+    tables.catch_up(lines(second))
+    after = tables.warehouse.current()
+    for name in (bank.CUSTOMERS, bank.TRANSACTIONS):
+        assert sum(after[name][b] != before[name].get(b) for b in after[name]) == 1
+    third = [*second, line(901, "C7", 3, "x" * 300)]
+    tables.catch_up(lines(third))
+    fourth = [*third, line(902, "C7", 4)]
+    for feed, n_lost in ((third, 7), (fourth, 0)):
+        tables.catch_up(lines(feed))
+        for name, rows in full_load(lines(feed)).items():
+            assert held_rows(tables, name) == normalize(rows.collect())
+        assert tables.warehouse.read(bank.TRANSACTIONS).count() == len(feed) - n_lost
+
+
 def test_newest_change_decides(spark):
     current = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "loan_data_id long, job string")
     changes = spark.createDataFrame(
