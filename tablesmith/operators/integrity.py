@@ -9,6 +9,7 @@ costs one row in the join instead of a third of the table.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,18 @@ def distinct_rows(columns: Sequence[str]) -> Column:
     return F.count_distinct(F.struct(*[col(c) for c in columns]))
 
 
+def repeated_keys(df: DataFrame, keys: Sequence[str], nullable: str) -> DataFrame:
+    """Keys on more than one row, or whose ``nullable`` part is NULL: keys, ``rows`` and ``versions``.
+
+    ``versions`` is the number of distinct whole rows. Only rows of the keys found are compared as a whole.
+    """
+    counts = df.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("_rows"))
+    found = counts.where(col(nullable).isNull() | (F.col("_rows") > 1)).select(*[col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    same = reduce(lambda a, b: a & b, [col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    return df.join(found, same, "left_semi").groupBy(*[col(k) for k in keys]).agg(
+        F.count(F.lit(1)).alias("rows"), distinct_rows(df.columns).alias("versions"))
+
+
 def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Non-NULL child values absent from the parent key, with the child rows holding each.
 

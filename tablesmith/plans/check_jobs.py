@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.operators.integrity import (
     assign_serial_ids,
-    distinct_rows,
+    repeated_keys,
     orphan_counts,
     too_long,
 )
@@ -58,18 +58,12 @@ def header_differences(spark: SparkSession, present: list[str], expected: list[s
 
 def check_transaction_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction ids that are NULL or repeated, with their rows and distinct row versions."""
-    feed = source(spark, source_dir, bank.BANK_FEED)
-    stats = feed.groupBy("TransactionID").agg(
-        F.count(F.lit(1)).alias("rows"), distinct_rows(feed.columns).alias("versions"))
-    return stats.where(F.col("TransactionID").isNull() | (F.col("rows") > 1))
+    return repeated_keys(source(spark, source_dir, bank.BANK_FEED), ["TransactionID"], "TransactionID")
 
 
 def check_campaign_change_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change-extract keys (contact, update stamp) reported more than once, or with no stamp."""
-    updates = source(spark, source_dir, bank.CAMPAIGN_UPDATES)
-    stats = updates.groupBy("loan_data_id", "updated_at").agg(
-        F.count(F.lit(1)).alias("rows"), distinct_rows(updates.columns).alias("versions"))
-    return stats.where(F.col("updated_at").isNull() | (F.col("rows") > 1))
+    return repeated_keys(source(spark, source_dir, bank.CAMPAIGN_UPDATES), ["loan_data_id", "updated_at"], "updated_at")
 
 
 def _lookups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -87,17 +87,17 @@ def customer_winners(feed: DataFrame) -> DataFrame:
 
 
 def build_customers(feed: DataFrame) -> Built:
-    """Deduplicated, mapped customers; winners with over-long text are quarantined."""
+    """Deduplicated, mapped customers; winners with an over-long location are quarantined."""
     return check_customers(customer_winners(feed))
 
 
 def check_customers(winners: DataFrame) -> Built:
-    """The customers of feed lines that hold each ``CustomerID`` once."""
+    """The customers of feed lines that hold each ``CustomerID`` once; those with an over-long location are set aside.
+
+    Ids and genders are not free text, and their lengths are reported by ``check_text_lengths`` only.
+    """
     mapped = apply_mapping(winners, bank.customer_mapping() + [("rows", col("rows"))])
-    limits = bank.CUSTOMERS_SPEC.max_lengths
-    long_flag = F.lit(False)
-    for c, n in limits.items():
-        long_flag = long_flag | too_long(col(c), n)
+    long_flag = too_long(col("location"), bank.CUSTOMERS_SPEC.max_lengths["location"])
     flagged = mapped.withColumn("reasons", reasons_column([("too_long", long_flag)]))
     return Built(flagged, bank.CUSTOMERS_SPEC.columns)
 

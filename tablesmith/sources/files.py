@@ -33,13 +33,17 @@ def text_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str],
+                  line_breaks_in_fields: bool = True) -> DataFrame:
     """Read CSV files with a header line, every column as text, without inference.
 
     The header is checked against ``columns`` by name (case-sensitive), so a file
     that lacks a column fails instead of shifting values. Leading and trailing
     spaces, quotes, commas, line breaks and non-ASCII letters are kept; empty
     fields read as NULL. A missing path is an error.
+
+    A file whose fields may hold line breaks is read by one task. If there are none, pass
+    ``line_breaks_in_fields=False``: large files are then split over many tasks.
     """
     found = spark.read.option("header", True).csv(path).columns
     missing = [c for c in columns if c not in found]
@@ -49,7 +53,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
         spark.read.schema(text_schema(columns))
         .option("header", True)
         .option("enforceSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks_in_fields)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -25,8 +25,12 @@ from tablesmith.operators.mapping import apply_mapping, col
 from tablesmith.plans import bank
 from tablesmith.plans.analysis_jobs import LATE_AFTER_SECONDS, delay_seconds, transaction_moment
 from tablesmith.plans.quarantine import quarantined_feed_rows
+from tablesmith.sinks.warehouse import Buckets
 
 DEFAULT_FILES_PER_BATCH = 1
+# Folders of the first-arrival table, by a hash of the transaction id.
+DEFAULT_ID_BUCKETS = 16
+ID_BUCKET = "id_bucket"
 
 # Tie-break of lines of one transaction: earliest landing, then least texts (NULL lowest).
 FIRST_ARRIVAL_ORDER = ["landed_at", "TransactionAmountINR", "CustomerID", "CustomerDOB",
@@ -58,24 +62,30 @@ def new_transactions(lines: DataFrame, table: DataFrame) -> DataFrame:
         .join(table.select("transaction_id"), "transaction_id", "left_anti").select(*bank.TRANSACTIONS_SPEC.columns)
 
 
-def stream_transactions(spark: SparkSession, landing_dir: str, table_dir: str,
-                        checkpoint_dir: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+def stream_transactions(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                        files_per_batch: int = DEFAULT_FILES_PER_BATCH, buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
     """Append each transaction, typed, to ``table_dir`` at its first arrival; returns the table.
 
+    The table lies in ``buckets`` folders by a hash of the id, and a batch looks for its ids only in the folders
+    they belong to. More buckets suit small batches into a large table; the number stays fixed for a table.
     A batch that is replayed after a restart finds its transactions in the table and adds only those that are missing.
     """
     schema = bank.TRANSACTIONS_SPEC.schema
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(table_dir)
+    stored = T.StructType([*schema.fields, T.StructField(ID_BUCKET, T.IntegerType())])
+    spec = Buckets("transaction_id", buckets)
+    spark.createDataFrame([], stored).write.partitionBy(ID_BUCKET).mode("ignore").parquet(table_dir)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        table = batch.sparkSession.read.schema(schema).parquet(table_dir)
-        new_transactions(batch, table).write.mode("append").parquet(table_dir)
+        touched = batch.agg(F.collect_set(spec.of(col("TransactionID")))).first()[0]
+        table = batch.sparkSession.read.schema(stored).parquet(table_dir).where(F.col(ID_BUCKET).isin(touched))
+        new_transactions(batch, table).withColumn(ID_BUCKET, spec.of(col("transaction_id"))) \
+            .hint("rebalance", F.col(ID_BUCKET)).write.partitionBy(ID_BUCKET).mode("append").parquet(table_dir)
 
     query = (read_landed(spark, landing_dir, files_per_batch).writeStream.foreachBatch(append)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     _run(query)
-    return spark.read.schema(schema).parquet(table_dir)
+    return spark.read.schema(stored).parquet(table_dir).select(*schema.fieldNames())
 
 
 def stream_quarantine(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,

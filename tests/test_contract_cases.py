@@ -12,6 +12,7 @@ from tablesmith.functions.parse import parse_day_first_date
 from tablesmith.operators.profile import Checks, profile_table
 from tablesmith.operators.sketches import approx_quantiles
 from tablesmith.plans.check_jobs import header_differences
+from tablesmith.plans import bank
 from tablesmith.sinks.audit import AUDIT_SCHEMA, read_audit_csv, write_audit_csv
 from tablesmith.sources.files import read_csv_text
 
@@ -62,3 +63,13 @@ def test_a_lost_table_is_an_error(spark, scratch):
     warehouse.commit({"t": f"{scratch}/w/t/lost"})
     with pytest.raises(AnalysisException):
         warehouse.read("t").count()
+
+
+def test_only_an_over_long_location_sets_a_customer_aside(spark):
+    from tablesmith.plans.loads import build_customers
+
+    def line(customer, location):
+        return (f"T-{customer[:5]}", customer, "1/1/90", "M", location, "5", "1/7/24", "1", "9", None)
+
+    feed = spark.createDataFrame([line("a" * 60, "Pune"), line("b", "x" * 256), line("c", "x" * 255 + "   ")], bank.BANK_FEED_SCHEMA)
+    assert {r.customer_id for r in build_customers(feed).loaded.collect()} == {"a" * 60, "c"}

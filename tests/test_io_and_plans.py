@@ -85,6 +85,35 @@ def test_audit_csv_round_trip_and_append(spark, scratch):
                 assert handle.read().count("step,status,process") == 1
 
 
+def test_sparse_keys_are_read_in_even_ranges(spark):
+    """Most rows lie close together, far from a few others, as after a change of the numbering."""
+    keys = [*range(1000), *range(7_000_000_000_000, 7_000_000_000_600), -5, 9_000_000_000_000_000_000, *[123] * 900]
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    rows = spark.createDataFrame([(k,) for k in keys] + [(None,)] * 7, "id long")
+    rows.write.jdbc(url, "SPARSE", properties=DERBY)
+    read = read_jdbc_partitioned(spark, url, "SPARSE", "id", 5, DERBY)
+    sizes = [len(part) for part in read.rdd.glom().collect()]
+    assert sum(sizes) == len(keys) + 7 and 3 <= len(sizes) <= 5
+    assert sorted(r.id for r in read.collect() if r.id is not None) == sorted(keys)
+    assert max(sizes) <= 900 + 2 * len(keys) // 5
+
+
+def test_csv_without_line_breaks_is_split(spark, scratch):
+    from tablesmith.sources.files import read_csv_text
+
+    spark.range(20_000).selectExpr("cast(id as string) a", "'x, \"y\" ' b").coalesce(1).write.option("header", True) \
+        .option("escape", '"').option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        whole = read_csv_text(spark, f"{scratch}/csv", ["a", "b"])
+        split = read_csv_text(spark, f"{scratch}/csv", ["a", "b"], line_breaks_in_fields=False)
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.distinct().count() == 20_000 and whole.exceptAll(split).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_jdbc_partitioned_read_returns_every_row(spark, odd_dir):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
     campaign = source(spark, odd_dir, bank.CAMPAIGN_RAW)

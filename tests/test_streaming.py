@@ -42,6 +42,20 @@ def test_first_arrival_survives_restart(spark, scratch):
     assert {r.transaction_id: r.transaction_amount for r in rows}["T3"] == 5.0
 
 
+def test_a_batch_looks_only_into_its_own_folders(spark, scratch, monkeypatch):
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "t")
+    land(spark, landing, "f1", [line(f"T{i}", "C1", "1.0", i) for i in range(60)])
+    streams.stream_transactions(spark, f"{landing}/*", table, f"{scratch}/cp", buckets=20)
+    looked_at = []
+    found = streams.new_transactions
+    monkeypatch.setattr(streams, "new_transactions", lambda lines, held: looked_at.append(
+        held.select("id_bucket").distinct().count()) or found(lines, held))
+    land(spark, landing, "f2", [line("T7", "C1", "2.0", 100), line("T61", "C1", "2.0", 101)])
+    rows = streams.stream_transactions(spark, f"{landing}/*", table, f"{scratch}/cp", buckets=20)
+    assert rows.count() == 61 and rows.where("transaction_amount = 2.0").count() == 1
+    assert 1 <= looked_at[0] <= 2
+
+
 def test_quarantine_and_counts_restart_without_repeats(spark, scratch):
     landing = os.path.join(scratch, "landing")
     land(spark, landing, "f1", [line("T1", "C1", "abc", 0), line("T2", "C2", "5.0", 1)])
