@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.llm.text_arrays import gather
+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The pattern that cuts texts into pieces; merges never cross them.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -183,18 +185,6 @@ class BytePairs:
         return gather(self.bytes, self.ends, ids, ends)
 
 
-def gather(values: np.ndarray, value_ends: np.ndarray, chosen: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join the ``chosen`` runs of ``values``, run i ending at ``value_ends[i]``.
-
-    ``ends`` cuts ``chosen`` into groups; returns the joined values and where each group's end.
-    """
-    sizes = np.diff(value_ends, prepend=0)[chosen]
-    reached = np.append(0, np.cumsum(sizes))
-    places = np.repeat(value_ends[chosen] - reached[1:], sizes)
-    places += np.arange(len(places))
-    return values[places], reached[ends]
-
-
 @lru_cache(maxsize=1)
 def vocabulary(path: str) -> BytePairs:
     """The vocabulary of a rank file, read once by each worker process."""

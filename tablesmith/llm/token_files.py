@@ -40,7 +40,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MAGIC = b"TOKPFOR1"
 _HEAD = struct.Struct("<IBHH")
 _BLOCKS_AT_ONCE = 1024
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 300_000
 _TOUCHING = re.compile(r" (?:(?<=\s )|(?=\s))")
 #: Byte-level BPE writes bytes as characters; those of no printable character follow U+0100 in turn.
 _BYTE_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
@@ -60,7 +60,9 @@ def pack_blocks(ids: np.ndarray) -> list[bytes]:
         packed: list[bytes] = [b""] * count
         for width in np.unique(widths):
             at = np.flatnonzero(widths == width)
-            bits = (rows[at][:, :, None] >> np.arange(width, dtype=np.uint32)).astype(np.uint8) & 1
+            kind = "<u2" if width <= 16 else "<u4"
+            octets = rows[at].astype(kind).view(np.uint8).reshape(len(at), BLOCK, -1)
+            bits = np.unpackbits(octets, axis=2, count=width, bitorder="little")
             for row, data in zip(at, np.packbits(bits.reshape(len(at), -1), axis=1, bitorder="little")):
                 packed[row] = data.tobytes()
         above = rows.astype(np.uint64) >> widths.astype(np.uint64)[:, None] > 0
@@ -82,10 +84,10 @@ def unpack_blocks(data: bytes, starts: np.ndarray) -> np.ndarray:
         at = np.flatnonzero(widths == width)
         places = np.asarray(starts)[at, None] + _HEAD.size + np.arange(width * BLOCK // 8)
         bits = np.unpackbits(raw[places], axis=1, bitorder="little").reshape(len(at), BLOCK, width)
-        values = np.zeros((len(at), BLOCK), np.uint32)
-        for bit in range(width):
-            values |= bits[:, :, bit].astype(np.uint32) << np.uint32(bit)
-        rows[at] = values
+        kind = "<u2" if width <= 16 else "<u4"
+        octets = np.zeros((len(at), BLOCK, np.dtype(kind).itemsize), np.uint8)
+        octets[:, :, : -(-width // 8)] = np.packbits(bits, axis=2, bitorder="little")
+        rows[at] = octets.view(kind)[:, :, 0]
     out = []
     for row, (least, width, size, odd) in enumerate(heads):
         place = int(starts[row]) + _HEAD.size + width * BLOCK // 8
@@ -162,45 +164,58 @@ class WordEncoder:
     """Encode texts with a byte-level BPE tokenizer, whose pieces never cross a single space.
 
     So a text's ids are those of its words, each with the space before it, and the ids of a
-    word seen before are remembered. A new word of Latin letters is one piece and goes
-    straight to the tokenizer's model. Texts where white space touches another space are encoded whole.
+    word seen before are remembered. A new word of Latin letters is one piece and goes straight to the tokenizer's
+    model. Texts where white space touches another space, and those with a special token, are encoded whole.
+    Words not seen for a while are forgotten, so that memory is bounded.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
         self.model = self.tokenizer.model
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.codes = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
         self.marks = {mark: self._encode([mark])[0] for mark in ".,;:!?"}
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of all words."""
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words as they follow a space."""
+        known, tokenize = self.known, self.model.tokenize
+        new = words.difference(self.earlier)
+        known.update((word, self.earlier[word]) for word in words.difference(new))
         others = []
-        for word in words:
+        for word in new:
             mark = self.marks.get(word[-1:], b"")
             letters = word[:-1] if mark else word
-            if not (letters.isalpha() and max(letters) < "\u0250"):
+            if mark and letters in known and letters.isalpha():
+                known[word] = known[letters] + mark
+                continue
+            if letters.isascii() and letters.isalpha():
+                piece = "\u0120" + letters
+            elif letters.isalpha() and max(letters) < "\u0250":
+                piece = "\u0120" + letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            else:
                 others.append(word)
                 continue
-            ids = self.known.get(letters) if mark else None
-            if ids is None:
-                piece = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-                piece = "\u0120" + piece
-                ids = array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
-            self.known[word] = ids + mark
-        self.known.update(zip(others, self._encode([" " + w for w in others])))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+            known[word] = b"".join([self.codes[token.id] for token in tokenize(piece)]) + mark
+        known.update(zip(others, self._encode([" " + w for w in others])))
+
+    def encode(self, texts: list[str], special_tokens: bool = True) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers."""
         if len(self.known) > _REMEMBERED_WORDS:
-            self.known = {}
-        whole = [t[:1] == " " or t[-1:] == " " or _TOUCHING.search(t) is not None for t in texts]
+            self.known, self.earlier = {}, self.known
+        self.tokenizer.encode_special_tokens = not special_tokens
         firsts, rests = [], []
-        for text, plain in zip(texts, whole):
-            first, *rest = [text] if plain else text.split(" ")
+        for text in texts:
+            whole = text[:1] == " " or text[-1:] == " " or _TOUCHING.search(text) or any(s in text for s in self.special)
+            first, *rest = [text] if whole else text.split(" ")
             firsts.append(first)
             rests.append(rest)
         self._learn(set().union(*rests).difference(self.known))
@@ -210,19 +225,20 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def shared_encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks of a worker, so that words learnt in one task serve the next."""
+    """One encoder for all tasks of a worker; it holds words only while a task runs."""
     return WordEncoder(path)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, special_tokens: bool = True) -> DataFrame:
     """Write the texts' ids, each document's followed by the end id, in ascending order of doc_id.
 
     Returns the list of files: part, name, first_ids (ids in all files before it) and n_ids.
     The list holds one file for each part, whatever attempts were lost before. NULL and
-    empty texts have the end id only; repeated rows are written each.
+    empty texts have the end id only; repeated rows are written each, and rows without a doc_id first, under the id -1.
+    With ``special_tokens`` the tokenizer's special strings in a text become their own ids, otherwise they are ordinary text.
     """
     spark = docs.sparkSession
-    sorted_docs = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(
+    sorted_docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text").repartitionByRange(
         "doc_id").sortWithinPartitions("doc_id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,10 +251,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str) -> Data
             for batch in batches:
                 for first in range(0, batch.num_rows, 64):
                     rows = batch.slice(first, 64)
-                    for ids in encoder.encode([t or "" for t in rows.column(1).to_pylist()]):
+                    for ids in encoder.encode([t or "" for t in rows.column(1).to_pylist()], special_tokens):
                         writer.add(np.append(ids, np.uint32(END_ID)))
                     keys.write(np.array(rows.column(0), "<i8").tobytes())
         writer.close()
+        encoder.forget()
         yield pa.record_batch({"part": [part], "name": [name], "n_ids": [writer.n_ids]})
 
     listed = run_dir(spark, "token-file-list")

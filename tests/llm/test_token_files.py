@@ -8,9 +8,11 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from tablesmith.llm import token_files
+from tablesmith.session import run_dir
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), token_files.TOKENIZER_FILE)
 
@@ -32,19 +34,44 @@ def test_blocks_round_trip(tmp_path):
     assert all(map(np.array_equal, file.read(20, 27), docs[20:27]))
 
 
-def test_documents_equal_plain_encoding(spark):
+@pytest.mark.parametrize("special_tokens", [True, False])
+def test_documents_equal_plain_encoding(spark, special_tokens, monkeypatch):
+    monkeypatch.setattr(token_files, "_REMEMBERED_WORDS", 30)
     rng = random.Random(6)
-    parts = [" ", "  ", "\n", " \n", "\t", " ", "　", "the", "The", "'s", "42", "é", "ß!", "...", "<|endoftext|>", "日本", "\x1c"]
-    texts = [None, "", " ", "a", " a", "a ", "a\n b", "word " * 40_000, *("".join(rng.choices(parts, k=12)) for _ in range(300))]
-    rows = [(7 * i % 1009, t, -1) for i, t in enumerate(texts)] + [(0, None, -1)]
+    parts = [" ", "  ", "\n", " \n", "\t", " ", "　", "the", "The", "'s", "42", "é", "ß!", "...", "<|endoftext|>", "日本", "\x1c"]
+    texts = [None, "", " ", "a", " a", "a ", "\na", "a\n", "a\n b", "word " * 40_000, *("".join(rng.choices(parts, k=12)) for _ in range(600))]
+    texts += [rng.choice([" ", "\n"]).join(rng.choices(["the", "The.", "É", "x\ny", "l'eau,", "<|endoftext|>"], k=9)) for _ in range(200)]
+    rows = [(7 * i % 1009, t, -1) for i, t in enumerate(texts)] + [(0, None, -1), (None, "of no id", -1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(4)
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_tokens
     expected, start = [], 0
-    for doc_id, text, _ in sorted(rows, key=lambda r: r[0]):
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+    for doc_id, text in sorted((-1 if r[0] is None else r[0], r[1] or "") for r in rows):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
-    found = sorted(map(tuple, token_files.encoded_documents(docs, PATH).collect()))
-    assert found == expected
+    folder = run_dir(spark, "test-token-files")
+    written = token_files.write_token_files(docs, folder, PATH, special_tokens)
+    assert sorted(map(tuple, token_files.read_token_files(written, folder).collect())) == expected
     assert token_files.encoded_documents(docs.limit(0), PATH).count() == 0
+
+
+def test_job_covers_all_documents(spark, odd_dir):
+    tokenizer, start = Tokenizer.from_file(PATH), 0
+    found = {r.doc_id: r for r in token_files.document_tokens(spark, odd_dir).collect()}
+    for row in spark.read.parquet(f"{odd_dir}/documents.parquet").orderBy("doc_id").collect():
+        ids = np.array([*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0], "<u4")
+        assert tuple(found.pop(row.doc_id)) == (row.doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+    assert not found
+
+
+def test_words_are_encoded_alike_before_and_after_they_are_forgotten(monkeypatch):
+    monkeypatch.setattr(token_files, "_REMEMBERED_WORDS", 5)
+    encoder, tokenizer = token_files.WordEncoder(PATH), Tokenizer.from_file(PATH)
+    rng = random.Random(1)
+    for _ in range(50):
+        text = " ".join(rng.choices(["one", "two.", "été", "l'eau", "42", "x\ny", "three", "four", "five"], k=6))
+        assert encoder.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.forget()
+    assert not encoder.known and not encoder.earlier
