@@ -9,7 +9,6 @@ shortest code wins. The trees are counted on a bounded sample and then frozen.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,8 @@ GRAM_BYTES = 4
 #: Labelled documents to learn from, for each language, about.
 SAMPLE_PER_LANGUAGE = 1500
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: Bits that a text's code may be longer than its bytes and still count as a known language.
+DOUBT_BITS = 64
 _ASCII_LETTER = np.zeros(256, bool)
 _ASCII_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 
@@ -122,17 +122,20 @@ def learn_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_L
     return ContextTrees.of(counts) if len(counts) else None
 
 
+def with_letters(piece: Slice) -> np.ndarray:
+    """Which texts of the slice have a letter of any script."""
+    ascii_letters = np.concatenate([[0], np.cumsum(_ASCII_LETTER[piece.data])])
+    readable = np.diff(ascii_letters[piece.bounds]) > 0
+    for row in np.flatnonzero(~readable):
+        readable[row] = any(map(str.isalpha, piece.data[piece.bounds[row] : piece.bounds[row + 1]].tobytes().decode()))
+    return readable
+
+
 def predict(texts: pa.Array, trees: ContextTrees | None) -> tuple[list[str], np.ndarray]:
     """The language and its probability for each text; see ``identify_languages``."""
     names, scores = [], [np.empty(0)]
     for piece in text_slices(texts):
-        letters = np.concatenate([[0], np.cumsum(_ASCII_LETTER[piece.data])])
-        readable = np.diff(letters[piece.bounds]) > 0
-        for row in np.flatnonzero(~readable):
-            text = piece.data[piece.bounds[row] : piece.bounds[row + 1]].tobytes().decode()
-            readable[row] = _LETTER.search(text) is not None
-        if trees is None:
-            readable[:] = False
+        readable = with_letters(piece) & (trees is not None)
         bits = trees.bits(piece) if trees else np.zeros((piece.size, 1))
         share = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
         names += [trees.languages[b] if ok else UNDETERMINED for b, ok in zip(bits.argmin(axis=1), readable)]
@@ -160,13 +163,22 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame
 
 
 def in_known_language(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text has a language."""
+    """The rows of ``docs``, all columns, whose text is in one of the languages.
+
+    A text goes if it has no letter, or if no language's code for it is shorter than its plain bytes; a text of a few words is given the
+    benefit of the doubt. Without trees, every text with a letter stays.
+    """
     sent, at = docs.sparkSession.sparkContext.broadcast(trees), docs.columns.index("text")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = predict(batch.column(at), sent.value)
-            yield batch.filter(pa.array([n != UNDETERMINED for n in names], pa.bool_()))
+            kept = [np.empty(0, bool)]
+            for piece in text_slices(batch.column(at)):
+                known = with_letters(piece)
+                if sent.value:
+                    known &= sent.value.bits(piece).min(axis=1) < 8 * np.diff(piece.bounds) + DOUBT_BITS
+                kept.append(known)
+            yield batch.filter(pa.array(np.concatenate(kept)))
 
     return docs.mapInArrow(scan, docs.schema)
 

@@ -27,6 +27,8 @@ MAX_BITS = 4
 _GROUPS = ((0, 1, 2), (3, 4, 5), (6, 7))
 #: Runs of more fingerprints than this are indexed by one more byte before pairs are compared.
 LONG_RUN = 4096
+#: A fingerprint is frequent if it has more than one in so many rows.
+FREQUENT = 1000
 
 
 def byte_triples() -> list[tuple[int, ...]]:
@@ -60,15 +62,16 @@ def _majority(hashes: np.ndarray) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Rows (doc_id, fingerprint as a signed long), one for each row of ``docs``."""
+    """Rows (doc_id, text_hash, fingerprint), all long, one for each row of ``docs``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column(2).cast(pa.binary())
             prints = np.fromiter((fingerprint(t.as_py() or b"", shingle_words) for t in texts), np.uint64, len(texts))
-            yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.record_batch([*batch.columns[:2], pa.array(prints.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        scan, "doc_id long, text_hash long, fingerprint long")
 
 
 def _roots(label: np.ndarray) -> np.ndarray:
@@ -167,33 +170,56 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return listed.repartition("key").sortWithinPartitions("key").mapInArrow(scan, "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``with_fingerprints`` and the ``component`` of each row, named by its smallest doc_id (or a fingerprint, if it has none)."""
+    spark = docs.sparkSession
+    path = run_dir(spark, "simhash")
+    with_fingerprints(docs, shingle_words).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    prints.withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{path}/prints")
+    prints = spark.read.parquet(f"{path}/prints")
+    roots = connected_components(near_links(prints.select("fingerprint", "node"), max_bits))
+    linked = prints.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = linked.groupBy("root").agg(F.min("doc_id").alias("component"))
+    linked.join(smallest, "root").select("fingerprint", "n", "root", "component").write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
+    # Fingerprints with over a thousandth of all rows are fewer than a thousand: their rows stay where they are.
+    frequent = groups.where(F.col("n") * FREQUENT > rows.count()).drop("n")
+    others = rows.join(F.broadcast(frequent.select("fingerprint")), "fingerprint", "left_anti").join(groups.drop("n"), "fingerprint")
+    return others.unionByName(rows.join(F.broadcast(frequent), "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` bits.
 
     Returns one row for each row of ``docs``: doc_id, fingerprint (16 hex digits) and
-    component_id, the smallest doc_id of the group. Texts that are NULL, empty or
+    component_id, the smallest doc_id of the group (NULL if none of its rows has one). Texts that are NULL, empty or
     white space have fingerprint zero and form groups like any other. Rows that
     repeat a doc_id each get a row. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    path = run_dir(spark, "simhash")
-    with_fingerprints(docs, shingle_words).write.parquet(path)
-    rows = spark.read.parquet(path)
-    prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    roots = connected_components(near_links(prints, max_bits))
-    groups = prints.join(roots, "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return rows.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The row with the smallest doc_id of each near-duplicate group, all columns.
+    """One row of each near-duplicate group, all columns: the one with the smallest doc_id, rows without one last.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id go.
+    Texts that are no near copies of each other all stay, whatever their doc_id. Only the keys of the rows that go, and rows
+    that repeat both doc_id and text, are compared with the documents.
     """
-    kept = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    path, spark = run_dir(docs.sparkSession, "one-of-each-group"), docs.sparkSession
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    keys = _grouped(docs, shingle_words, max_bits).groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("n"))
+    keys.write.parquet(f"{path}/keys")
+    keys = spark.read.parquet(f"{path}/keys")
+    kept = keys.groupBy("root").agg(F.min(order).alias("kept"))
+    keys.join(kept, "root").select("doc_id", "text_hash", "n", (order == F.col("kept")).alias("stays")).where("NOT stays OR n > 1").write.parquet(f"{path}/known")
+    known = spark.read.parquet(f"{path}/known").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "stays")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    repeated = docs.join(known.where("stays"), same, "left_semi")
+    return docs.join(known, same, "left_anti").unionByName(
+        repeated.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).select(docs.columns))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -87,3 +87,23 @@ def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(10, 200)] + [(500, 400), (400, 500), (7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
     assert {(r.node, r.root) for r in found} == {(i, 10) for i in range(11, 201)} | {(500, 400)}
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Different texts stay even if they share a doc_id or have none."""
+    rng = random.Random(8)
+    text = lambda: " ".join(f"w{rng.randrange(5000)}" for _ in range(60))
+    a, b, c, d, e = (text() for _ in range(5))
+    rows = [(7, a, 1), (7, a, 2), (7, b, 3), (None, c, 4), (None, c, 5), (None, d, 6), (2, d, 7), (5, d.upper(), 8), (9, e, 9), (1, None, 10), (3, "", 11)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int").repartition(3)
+    found = sorted(simhash.one_of_each_group(docs).collect(), key=lambda r: r.n)
+    assert [r.text for r in found if r.n > 2] == [b, *([c] if found[2].n in (4, 5) else []), d, e, None]
+    assert {(r.doc_id, r.text) for r in found} == {(7, a), (7, b), (None, c), (2, d), (9, e), (1, None)} and len(found) == 6
+
+
+def test_job_equals_plain_groups(spark, odd_dir):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
+    prints = {i: plain_fingerprint(t) for i, t in texts.items()}
+    groups = plain_groups(prints)
+    found = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.document_groups(spark, odd_dir).collect()}
+    assert found == {i: (f"{prints[i]:016x}", groups[i]) for i in prints}
