@@ -18,12 +18,13 @@ import re
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import BinaryIO
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablesmith.llm.storage import storage
+from tablesmith.llm.text_arrays import Slice, gather, text_slices
 from tablesmith.session import run_dir
 
 BLOCK = 512
@@ -40,8 +42,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MAGIC = b"TOKPFOR1"
 _HEAD = struct.Struct("<IBHH")
 _BLOCKS_AT_ONCE = 1024
-_REMEMBERED_WORDS = 300_000
-_TOUCHING = re.compile(r" (?:(?<=\s )|(?=\s))")
+_REMEMBERED_WORDS = 1_000_000
+#: Bytes of text encoded at once.
+SLICE_BYTES = 1 << 22
+_MAYBE_SPACE = np.zeros(256, bool)
+_MAYBE_SPACE[[*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
 #: Byte-level BPE writes bytes as characters; those of no printable character follow U+0100 in turn.
 _BYTE_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
@@ -107,11 +112,12 @@ class TokenWriter:
         self.starts: list[int] = []
         self.ends: list[int] = []
 
-    def add(self, ids: np.ndarray) -> None:
+    def add(self, ids: np.ndarray, ends: np.ndarray | None = None) -> None:
+        """Add the ids of one document, or of several that end at ``ends``."""
+        self.ends.extend([self.n_ids + len(ids)] if ends is None else (self.n_ids + ends).tolist())
         self.waiting.append(ids)
         self.n_waiting += len(ids)
         self.n_ids += len(ids)
-        self.ends.append(self.n_ids)
         if self.n_waiting >= BLOCK * _BLOCKS_AT_ONCE:
             self._flush(self.n_waiting // BLOCK * BLOCK)
 
@@ -160,67 +166,97 @@ class TokenFile:
             first = last
 
 
+def word_starts(piece: Slice, special: list[bytes]) -> np.ndarray:
+    """Where to cut texts so that the tokenizer gives the same ids: before each space or line break that white space does not follow.
+
+    A text where white space follows one of them, or with a ``special`` token, stays whole.
+    """
+    data, size = piece.data, len(piece.data)
+    if not size:
+        return np.empty(0, np.int64)
+    cuts = (data == 0x20) | (data == 0x0A)
+    after = np.append(data[1:], np.zeros(3, np.uint8))
+    # ASCII white space, and the first bytes of what may be other white space in UTF-8.
+    touching = np.flatnonzero(cuts & _MAYBE_SPACE[after[:size]])
+    first, second, third = (after[touching + i] for i in range(3))
+    space = (first < 0x80) | ((first == 0xE2) & ((second == 0x81) | (second == 0x80) & ((third < 0x90) | (third > 0xA7))))
+    space |= (first == 0xC2) & ((second == 0x85) | (second == 0xA0)) | (first == 0xE1) & (second == 0x9A) | (first == 0xE3) & (second == 0x80)
+    held = [touching[space]]
+    for token in special:
+        held.append(np.array([m.start() for m in re.finditer(re.escape(token), data.tobytes())], np.int64))
+    for text in np.unique(np.searchsorted(piece.bounds, np.concatenate(held), "right") - 1):
+        cuts[piece.bounds[text] : piece.bounds[text + 1]] = False
+    cuts[piece.bounds[:-1][piece.bounds[:-1] < size]] = True
+    return np.flatnonzero(cuts)
+
+
 class WordEncoder:
-    """Encode texts with a byte-level BPE tokenizer, whose pieces never cross a single space.
+    """Encode texts with a byte-level BPE tokenizer, whose pieces never cross a single space or line break.
 
-    So a text's ids are those of its words, each with the space before it, and the ids of a
-    word seen before are remembered. A new word of Latin letters is one piece and goes straight to the tokenizer's
-    model. Texts where white space touches another space, and those with a special token, are encoded whole.
-    Words not seen for a while are forgotten, so that memory is bounded.
+    So a text's ids are those of its words, each with the space or line break before it. Words are told apart by 64-bit
+    hashes, and the ids of words seen before are remembered in arrays. A new word of Latin letters is one piece and goes
+    straight to the tokenizer's model.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.codes = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
-        self.marks = {mark: self._encode([mark])[0] for mark in ".,;:!?"}
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = {ord(mark): self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ".,;:!?"}
         self.forget()
 
     def forget(self) -> None:
         """Free the memory of all words."""
-        self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.keys, self.number = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.ids, self.ends = np.empty(0, np.uint32), np.empty(0, np.int64)
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of words as they follow a space."""
-        known, tokenize = self.known, self.model.tokenize
-        new = words.difference(self.earlier)
-        known.update((word, self.earlier[word]) for word in words.difference(new))
+    def _learn(self, words: list[bytes], keys: np.ndarray) -> None:
+        """Remember the ids of new words, given with the space or line break before them."""
+        found: list[list[int] | None] = []
         others = []
-        for word in new:
-            mark = self.marks.get(word[-1:], b"")
-            letters = word[:-1] if mark else word
-            if mark and letters in known and letters.isalpha():
-                known[word] = known[letters] + mark
-                continue
-            if letters.isascii() and letters.isalpha():
-                piece = "\u0120" + letters
-            elif letters.isalpha() and max(letters) < "\u0250":
-                piece = "\u0120" + letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        for word in words:
+            mark = self.marks.get(word[-1])
+            letters = word[1:-1] if mark else word[1:]
+            if word[0] != 0x20:
+                piece = None
+            elif letters.isalpha():
+                piece = "\u0120" + letters.decode()
+            else:
+                text = letters.decode()
+                piece = "\u0120" + letters.decode("latin-1").translate(_BYTE_CHARACTERS) if text.isalpha() and max(text) < "\u0250" else None
+            if piece is None:
+                others.append(len(found))
+                found.append(None)
             else:
-                others.append(word)
-                continue
-            known[word] = b"".join([self.codes[token.id] for token in tokenize(piece)]) + mark
-        known.update(zip(others, self._encode([" " + w for w in others])))
-
-    def encode(self, texts: list[str], special_tokens: bool = True) -> list[np.ndarray]:
-        """The ids of each text as unsigned 32-bit integers."""
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known, self.earlier = {}, self.known
+                ids = [token.id for token in self.model.tokenize(piece)]
+                found.append(ids + mark if mark else ids)
+        for place, encoded in zip(others, self.tokenizer.encode_batch_fast([words[i].decode() for i in others], add_special_tokens=False)):
+            found[place] = encoded.ids
+        reached = self.ends[-1] if len(self.ends) else 0
+        number = np.arange(len(self.ends), len(self.ends) + len(words))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
+        self.ends = np.append(self.ends, reached + np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
+        keys, number = np.append(self.keys, keys), np.append(self.number, number)
+        order = np.argsort(keys)
+        self.keys, self.number = keys[order], number[order]
+
+    def encode(self, piece: Slice, special_tokens: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a slice, one after another, and where each text's ids end."""
+        if len(self.keys) > _REMEMBERED_WORDS:
+            self.forget()
         self.tokenizer.encode_special_tokens = not special_tokens
-        firsts, rests = [], []
-        for text in texts:
-            whole = text[:1] == " " or text[-1:] == " " or _TOUCHING.search(text) or any(s in text for s in self.special)
-            first, *rest = [text] if whole else text.split(" ")
-            firsts.append(first)
-            rests.append(rest)
-        self._learn(set().union(*rests).difference(self.known))
-        return [np.frombuffer(b"".join([first, *map(self.known.__getitem__, rest)]), "<u4")
-                for first, rest in zip(self._encode(firsts), rests)]
+        starts = word_starts(piece, self.special if special_tokens else [])
+        ends = np.append(starts[1:], len(piece.data))[: len(starts)]
+        codes, keys = pd.factorize(piece.hashes(starts, ends))
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != keys)
+        if len(new):
+            place = np.empty(len(keys), np.int64)
+            place[codes[::-1]] = np.arange(len(codes))[::-1]  # where each word occurs first
+            data = piece.data.tobytes()
+            self._learn([data[a:b] for a, b in zip(starts[place[new]].tolist(), ends[place[new]].tolist())], keys[new])
+        number = self.number[np.searchsorted(self.keys, keys)] if len(keys) else np.empty(0, np.int64)
+        return gather(self.ids, self.ends, number[codes], np.searchsorted(starts, piece.bounds[1:]))
 
 
 @lru_cache(maxsize=1)
@@ -249,11 +285,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, special
         encoder, writer = shared_encoder(tokenizer_path), TokenWriter(store.open_output_stream(f"{path}/{name}.tokens"))
         with store.open_output_stream(f"{path}/{name}.ids") as keys:
             for batch in batches:
-                for first in range(0, batch.num_rows, 64):
-                    rows = batch.slice(first, 64)
-                    for ids in encoder.encode([t or "" for t in rows.column(1).to_pylist()], special_tokens):
-                        writer.add(np.append(ids, np.uint32(END_ID)))
-                    keys.write(np.array(rows.column(0), "<i8").tobytes())
+                for piece in text_slices(batch.column(1), SLICE_BYTES):
+                    ids, ends = encoder.encode(piece, special_tokens)
+                    writer.add(np.insert(ids, ends, END_ID), ends + np.arange(1, len(ends) + 1))
+                keys.write(np.array(batch.column(0), "<i8").tobytes())
         writer.close()
         encoder.forget()
         yield pa.record_batch({"part": [part], "name": [name], "n_ids": [writer.n_ids]})

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tablesmith.llm import token_files
+from tablesmith.llm.text_arrays import text_slices
 from tablesmith.session import run_dir
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), token_files.TOKENIZER_FILE)
@@ -70,8 +71,13 @@ def test_words_are_encoded_alike_before_and_after_they_are_forgotten(monkeypatch
     monkeypatch.setattr(token_files, "_REMEMBERED_WORDS", 5)
     encoder, tokenizer = token_files.WordEncoder(PATH), Tokenizer.from_file(PATH)
     rng = random.Random(1)
+
+    def encode(texts):
+        return [part.tolist() for piece in text_slices(pa.array(texts)) for ids, ends in [encoder.encode(piece)] for part in np.split(ids, ends[:-1])]
+
+    spaces = [" ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u202f", "\u205f", "\u3000", "x", "\u201c", "\u2014", "\u00e9", "1"]
+    mixed = ["".join(rng.choices(spaces, k=6)) for _ in range(20_000)]
+    assert encode(mixed) == [e.ids for e in tokenizer.encode_batch(mixed, add_special_tokens=False)]
     for _ in range(50):
         text = " ".join(rng.choices(["one", "two.", "été", "l'eau", "42", "x\ny", "three", "four", "five"], k=6))
-        assert encoder.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
-    encoder.forget()
-    assert not encoder.known and not encoder.earlier
+        assert encode([text]) == [tokenizer.encode(text, add_special_tokens=False).ids]
