@@ -44,8 +44,10 @@ _HEAD = struct.Struct("<IBHH")
 _BLOCKS_AT_ONCE = 1024
 _REMEMBERED_WORDS = 1_000_000
 #: Bytes of text encoded at once.
-SLICE_BYTES = 1 << 22
-_MAYBE_SPACE = np.zeros(256, bool)
+SLICE_BYTES = 1 << 21
+_ASCII_LETTER, _MARK, _MAYBE_SPACE = np.zeros((3, 256), bool)
+_ASCII_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_MARK[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _MAYBE_SPACE[[*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
 #: Byte-level BPE writes bytes as characters; those of no printable character follow U+0100 in turn.
 _BYTE_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
@@ -88,11 +90,12 @@ def unpack_blocks(data: bytes, starts: np.ndarray) -> np.ndarray:
     for width in np.unique(widths[widths > 0]):
         at = np.flatnonzero(widths == width)
         places = np.asarray(starts)[at, None] + _HEAD.size + np.arange(width * BLOCK // 8)
-        bits = np.unpackbits(raw[places], axis=1, bitorder="little").reshape(len(at), BLOCK, width)
-        kind = "<u2" if width <= 16 else "<u4"
-        octets = np.zeros((len(at), BLOCK, np.dtype(kind).itemsize), np.uint8)
-        octets[:, :, : -(-width // 8)] = np.packbits(bits, axis=2, bitorder="little")
-        rows[at] = octets.view(kind)[:, :, 0]
+        packed = np.concatenate([raw[places], np.zeros((len(at), 8), np.uint8)], axis=1)
+        # Each value lies within the eight bytes from the one it begins in.
+        bits = np.arange(BLOCK) * width
+        size, kind = (8, "<u8") if width > 25 else (4, "<u4")
+        words = np.lib.stride_tricks.sliding_window_view(packed, size, axis=1)[:, bits // 8].view(kind)[:, :, 0]
+        rows[at] = (words >> (bits % 8).astype(words.dtype)) & words.dtype.type((1 << int(width)) - 1)
     out = []
     for row, (least, width, size, odd) in enumerate(heads):
         place = int(starts[row]) + _HEAD.size + width * BLOCK // 8
@@ -166,8 +169,19 @@ class TokenFile:
             first = last
 
 
+def latin_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to letters: of one byte, or of two from U+00C0 to U+023F except the signs for times and divided by."""
+    wide = (data >= 0xC3) & (data <= 0xC8)
+    after = np.append(data[1:], np.uint8(0))
+    wide &= (data != 0xC3) | (after != 0x97) & (after != 0xB7)
+    out = _ASCII_LETTER[data] | wide
+    out[1:] |= wide[:-1]
+    return out
+
+
 def word_starts(piece: Slice, special: list[bytes]) -> np.ndarray:
-    """Where to cut texts so that the tokenizer gives the same ids: before each space or line break that white space does not follow.
+    """Where to cut texts so that the tokenizer gives the same ids: before each space and around each line break that white space does not
+    follow, and between a letter and a punctuation mark.
 
     A text where white space follows one of them, or with a ``special`` token, stays whole.
     """
@@ -182,6 +196,7 @@ def word_starts(piece: Slice, special: list[bytes]) -> np.ndarray:
     space = (first < 0x80) | ((first == 0xE2) & ((second == 0x81) | (second == 0x80) & ((third < 0x90) | (third > 0xA7))))
     space |= (first == 0xC2) & ((second == 0x85) | (second == 0xA0)) | (first == 0xE1) & (second == 0x9A) | (first == 0xE3) & (second == 0x80)
     held = [touching[space]]
+    cuts[1:] |= (data[:-1] == 0x0A) | latin_letters(data)[:-1] & _MARK[data[1:]]
     for token in special:
         held.append(np.array([m.start() for m in re.finditer(re.escape(token), data.tobytes())], np.int64))
     for text in np.unique(np.searchsorted(piece.bounds, np.concatenate(held), "right") - 1):
@@ -193,7 +208,7 @@ def word_starts(piece: Slice, special: list[bytes]) -> np.ndarray:
 class WordEncoder:
     """Encode texts with a byte-level BPE tokenizer, whose pieces never cross a single space or line break.
 
-    So a text's ids are those of its words, each with the space or line break before it. Words are told apart by 64-bit
+    So a text's ids are those of its words, each with the space before it. Words are told apart by 64-bit
     hashes, and the ids of words seen before are remembered in arrays. A new word of Latin letters is one piece and goes
     straight to the tokenizer's model.
     """
@@ -202,7 +217,6 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.marks = {ord(mark): self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ".,;:!?"}
         self.forget()
 
     def forget(self) -> None:
@@ -210,33 +224,25 @@ class WordEncoder:
         self.keys, self.number = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.ends = np.empty(0, np.uint32), np.empty(0, np.int64)
 
-    def _learn(self, words: list[bytes], keys: np.ndarray) -> None:
-        """Remember the ids of new words, given with the space or line break before them."""
-        found: list[list[int] | None] = []
-        others = []
-        for word in words:
-            mark = self.marks.get(word[-1])
-            letters = word[1:-1] if mark else word[1:]
-            if word[0] != 0x20:
-                piece = None
-            elif letters.isalpha():
-                piece = "\u0120" + letters.decode()
-            else:
-                text = letters.decode()
-                piece = "\u0120" + letters.decode("latin-1").translate(_BYTE_CHARACTERS) if text.isalpha() and max(text) < "\u0250" else None
-            if piece is None:
-                others.append(len(found))
-                found.append(None)
-            else:
-                ids = [token.id for token in self.model.tokenize(piece)]
-                found.append(ids + mark if mark else ids)
-        for place, encoded in zip(others, self.tokenizer.encode_batch_fast([words[i].decode() for i in others], add_special_tokens=False)):
-            found[place] = encoded.ids
+    def _learn(self, piece: Slice, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> None:
+        """Remember the ids of new words, the spans from ``starts`` to ``ends``."""
+        data, letters = piece.data, np.append(0, np.cumsum(latin_letters(piece.data)))
+        simple = (letters[ends] > letters[starts]) & (letters[ends] - letters[starts] == ends - starts - (data[starts] == 0x20))
+        order = np.concatenate([np.flatnonzero(simple), np.flatnonzero(~simple)])
+        n_simple, spans = int(simple.sum()), list(zip(starts[order].tolist(), ends[order].tolist()))
+        raw = data.tobytes()
+        characters = raw.decode("latin-1").replace(" ", "\u0120")
+        pieces = [characters[a:b] for a, b in spans[:n_simple]]
+        pieces = [p if p[1:].isascii() else p.translate(_BYTE_CHARACTERS) for p in pieces]
+        tokenize = self.model.tokenize
+        found = [[token.id for token in tokenize(p)] for p in pieces]
+        others = [raw[a:b].decode() for a, b in spans[n_simple:]]
+        found += [encoded.ids for encoded in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
         reached = self.ends[-1] if len(self.ends) else 0
-        number = np.arange(len(self.ends), len(self.ends) + len(words))
+        number = np.arange(len(self.ends), len(self.ends) + len(found))
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
         self.ends = np.append(self.ends, reached + np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
-        keys, number = np.append(self.keys, keys), np.append(self.number, number)
+        keys, number = np.append(self.keys, keys[order]), np.append(self.number, number)
         order = np.argsort(keys)
         self.keys, self.number = keys[order], number[order]
 
@@ -253,8 +259,7 @@ class WordEncoder:
         if len(new):
             place = np.empty(len(keys), np.int64)
             place[codes[::-1]] = np.arange(len(codes))[::-1]  # where each word occurs first
-            data = piece.data.tobytes()
-            self._learn([data[a:b] for a, b in zip(starts[place[new]].tolist(), ends[place[new]].tolist())], keys[new])
+            self._learn(piece, starts[place[new]], ends[place[new]], keys[new])
         number = self.number[np.searchsorted(self.keys, keys)] if len(keys) else np.empty(0, np.int64)
         return gather(self.ids, self.ends, number[codes], np.searchsorted(starts, piece.bounds[1:]))
 

@@ -75,7 +75,7 @@ def test_words_are_encoded_alike_before_and_after_they_are_forgotten(monkeypatch
     def encode(texts):
         return [part.tolist() for piece in text_slices(pa.array(texts)) for ids, ends in [encoder.encode(piece)] for part in np.split(ids, ends[:-1])]
 
-    spaces = [" ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u202f", "\u205f", "\u3000", "x", "\u201c", "\u2014", "\u00e9", "1"]
+    spaces = [" ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u202f", "\u205f", "\u3000", "x", "\u201c", "\u2014", "\u00e9", "1", "'s", ".", "\u00d7", "a"]
     mixed = ["".join(rng.choices(spaces, k=6)) for _ in range(20_000)]
     assert encode(mixed) == [e.ids for e in tokenizer.encode_batch(mixed, add_special_tokens=False)]
     for _ in range(50):
