@@ -13,11 +13,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm.text_arrays import Slice, owners, text_slices
+from tablesmith.llm.text_arrays import Slice, gather, mix, owners, text_slices
 
 WINDOW_WORDS = 13
 #: Benchmark text is sent to every task, so its size is checked: about 50 million words.
@@ -178,11 +179,16 @@ def long_runs(piece: Slice, phrases: Phrases, shortest: int) -> tuple[np.ndarray
 
 
 def search_shard(runs: Runs, phrases: Phrases, window_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each word of the shard is inside a window, and the distinct (text row, item number) pairs."""
+    """Whether each word of the shard is inside a window, and the distinct (text row, item number) pairs.
+
+    Equal windows of many items, such as a common opening, are located once and only then given to their items.
+    """
     index = FmIndex(np.append(runs.word, 0))
     cover = np.zeros(len(runs.word) + 1, np.int64)
     pairs = [np.empty((0, 2), np.int64)]
     for windows, lengths, owner in phrases.windows(window_words):
+        group, first = equal_rows(windows, lengths)
+        windows, lengths = windows[first], lengths[first]
         low, high = index.search(windows, lengths)
         found = np.repeat(np.arange(len(low)), high - low)
         if len(found):
@@ -190,12 +196,28 @@ def search_shard(runs: Runs, phrases: Phrases, window_words: int) -> tuple[np.nd
             places = index.locate(low[found] + within)
             np.add.at(cover, places, 1)
             np.add.at(cover, places + lengths[found], -1)
-            pairs.append(np.unique(np.stack([runs.row[places], owner[found]], 1), axis=0))
+            met = np.unique(np.stack([runs.row[places], found], 1), axis=0)
+            by_group = np.argsort(group, kind="stable")
+            ends = np.cumsum(np.bincount(group))
+            items, reached = gather(owner[by_group], ends, met[:, 1], np.arange(1, len(met) + 1))
+            pairs.append(np.unique(np.stack([np.repeat(met[:, 0], np.diff(reached, prepend=0)), items], 1), axis=0))
     return np.cumsum(cover)[:-1] > 0, np.unique(np.concatenate(pairs), axis=0)
 
 
+def equal_rows(windows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The group of equal windows that each window is in, and the first window of each group."""
+    factors = np.random.default_rng(3).integers(1, 2**63, windows.shape[1], dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    group, keys = pd.factorize(mix((mix(windows.astype(np.uint64) + np.uint64(1)) * factors).sum(axis=1, dtype=np.uint64)) + lengths.astype(np.uint64))
+    first = np.empty(len(keys), np.int64)
+    first[group[::-1]] = np.arange(len(group))[::-1]
+    return group, first
+
+
 def collect_phrases(benchmark: DataFrame) -> Phrases:
-    """The benchmark's items for sending to every task, once their size is checked."""
+    """The benchmark's items for sending to every task, once their size is checked.
+
+    A benchmark of more than ``MAX_BENCHMARK_BYTES`` is an error: search for it in parts and join the reports.
+    """
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > MAX_BENCHMARK_BYTES:
@@ -207,17 +229,16 @@ def collect_phrases(benchmark: DataFrame) -> Phrases:
 def find_overlap(texts: pa.Array, phrases: Phrases, window_words: int = WINDOW_WORDS) -> pa.RecordBatch:
     """The columns of ``REPORT_SCHEMA`` but doc_id, for a batch of texts."""
     size = len(texts)
-    n_words, hits, items, spans = [np.empty(0, np.int64)], np.zeros(size, np.int64), {}, {}
+    n_words, hits, pairs, spans = [np.empty(0, np.int64)], np.zeros(size, np.int64), [np.empty((0, 2), np.int64)], {}
     shortest = phrases.shortest(window_words)
     waiting: list[Runs] = []
 
     def search() -> None:
         shard = Runs(*(np.concatenate([getattr(r, f) for r in waiting]) for f in ("word", "row", "start", "end")))
         waiting.clear()
-        inside, pairs = search_shard(shard, phrases, window_words)
+        inside, met = search_shard(shard, phrases, window_words)
         np.add.at(hits, shard.row[inside], 1)
-        for row, item in pairs.tolist():
-            items.setdefault(row, set()).add(phrases.ids[item])
+        pairs.append(met)
         edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
         for first, last in zip(edges[::2], edges[1::2] - 1):
             spans.setdefault(int(shard.row[first]), []).append(
@@ -232,10 +253,15 @@ def find_overlap(texts: pa.Array, phrases: Phrases, window_words: int = WINDOW_W
             search()
     if waiting:
         search()
+    names, number = np.unique(np.array(phrases.ids, object), return_inverse=True)
+    met = np.concatenate(pairs)
+    met[:, 1] = number[met[:, 1]]  # items may share an id; sorted as the ids are
+    met = np.unique(met, axis=0)
+    items = pa.ListArray.from_arrays(pa.array(np.searchsorted(met[:, 0], np.arange(size + 1)), pa.int32()),
+                                     pa.array(names, pa.string()).take(pa.array(met[:, 1])))
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     return pa.record_batch({
-        "n_words": np.concatenate(n_words), "n_hit": hits,
-        "items": pa.array([sorted(items.get(r, ())) for r in range(size)], pa.list_(pa.string())),
+        "n_words": np.concatenate(n_words), "n_hit": hits, "items": items,
         "spans": pa.array([spans.get(r, []) for r in range(size)], pa.list_(span))})
 
 

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from tablesmith.llm import benchmark_overlap as overlap
 
@@ -77,3 +78,20 @@ def test_small_shards_and_empty_inputs(spark, monkeypatch):
     items = spark.createDataFrame([(1, "B C")], "item_id long, text string")
     assert {r.doc_id for r in overlap.without_contaminated(docs, items).collect()} == {2, 3}
     assert overlap.without_contaminated(docs.limit(0), items).count() == 0
+
+
+def test_common_opening_of_many_items_is_located_once():
+    """Memory grows with what the documents share, not with items times places."""
+    import tracemalloc
+
+    opening = " ".join(f"open{i}" for i in range(20))
+    rows = [(f"i{i:05}", f"{opening} own{i} words{i}") for i in range(10_000)]
+    phrases = overlap.Phrases.of(rows)
+    texts = pa.array([f"{opening} and more"] * 40 + ["nothing shared", f"say {opening} own7 words7"])
+    tracemalloc.start()
+    found = overlap.find_overlap(texts, phrases)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(items) for items in found["items"].to_pylist()] == [10_000] * 40 + [0, 10_000]
+    assert found["n_hit"].to_pylist() == [20] * 40 + [0, 22]
+    assert peak < 200e6
