@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm.text_arrays import Slice, gather, mix, owners, text_slices
+from tablesmith.llm.text_arrays import Slice, gather, mix, owners, releasing, text_slices
 
 WINDOW_WORDS = 13
 #: Benchmark text is sent to every task, so its size is checked: about 50 million words.
@@ -281,7 +281,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
             found = find_overlap(batch.column(1), sent.value, window_words)
             yield pa.record_batch([batch.column(0), *found.columns], ["doc_id", *found.schema.names])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, REPORT_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(scan), REPORT_SCHEMA)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -294,7 +294,7 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: in
             n_words, n_hit = (np.asarray(found.column(i)) for i in (0, 1))
             yield batch.filter(pa.array((n_hit == 0) | (20 * n_hit < n_words), pa.bool_()))
 
-    return docs.mapInArrow(scan, docs.schema)
+    return docs.mapInArrow(releasing(scan), docs.schema)
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm.text_arrays import Slice, byte_grams, text_slices
+from tablesmith.llm.text_arrays import Slice, byte_grams, releasing, text_slices
 
 #: Bytes in a context and the one that follows it.
 GRAM_BYTES = 4
@@ -159,7 +159,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame
                                   ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        scan, "doc_id long, lang_pred string, score double")
+        releasing(scan), "doc_id long, lang_pred string, score double")
 
 
 def in_known_language(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
@@ -180,7 +180,7 @@ def in_known_language(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
                 kept.append(known)
             yield batch.filter(pa.array(np.concatenate(kept)))
 
-    return docs.mapInArrow(scan, docs.schema)
+    return docs.mapInArrow(releasing(scan), docs.schema)
 
 
 def held_out():

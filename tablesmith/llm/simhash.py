@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tablesmith.llm.components import connected_components
+from tablesmith.llm.text_arrays import releasing
 from tablesmith.session import run_dir
 
 SHINGLE_WORDS = 4
@@ -71,7 +72,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
             yield pa.record_batch([*batch.columns[:2], pa.array(prints.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        scan, "doc_id long, text_hash long, fingerprint long")
+        releasing(scan), "doc_id long, text_hash long, fingerprint long")
 
 
 def _roots(label: np.ndarray) -> np.ndarray:
@@ -167,7 +168,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     listed = prints.select(
         F.explode(F.array(*(key(n, t) for n, t in enumerate(triples)))).alias("key"), "fingerprint", "node")
-    return listed.repartition("key").sortWithinPartitions("key").mapInArrow(scan, "a long, b long").distinct()
+    return listed.repartition("key").sortWithinPartitions("key").mapInArrow(releasing(scan), "a long, b long").distinct()
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:

@@ -8,7 +8,8 @@ hashing words, word pairs or lines costs the same few operations per span.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -28,7 +29,19 @@ _STEP = 0x9E3779B97F4A7C15
 _STEP_INVERSE = pow(_STEP, -1, 2**64)
 
 
-@lru_cache(maxsize=2)
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The same task, which gives its freed memory back to the system at its end: Python workers live on between tasks."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+            trim(0)
+
+    return run
+
+
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash multiplier and of its inverse modulo 2**64."""
     out = []
@@ -80,7 +93,7 @@ class Slice:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte span; equal bytes have equal hashes in every task."""
-        size = 1 << max(20, int(len(self.data)).bit_length())
+        size = 1 << max(20, (len(self.data) - 1).bit_length())
         powers, inverses = _powers(size)
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * powers[: len(self.data)], out=sums[1:])

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablesmith.llm.storage import storage
-from tablesmith.llm.text_arrays import Slice, gather, text_slices
+from tablesmith.llm.text_arrays import Slice, gather, releasing, text_slices
 from tablesmith.session import run_dir
 
 BLOCK = 512
@@ -42,9 +42,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MAGIC = b"TOKPFOR1"
 _HEAD = struct.Struct("<IBHH")
 _BLOCKS_AT_ONCE = 1024
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 500_000
 #: Bytes of text encoded at once.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _ASCII_LETTER, _MARK, _MAYBE_SPACE = np.zeros((3, 256), bool)
 _ASCII_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _MARK[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
@@ -242,9 +242,10 @@ class WordEncoder:
         number = np.arange(len(self.ends), len(self.ends) + len(found))
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
         self.ends = np.append(self.ends, reached + np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
-        keys, number = np.append(self.keys, keys[order]), np.append(self.number, number)
+        keys = keys[order]
         order = np.argsort(keys)
-        self.keys, self.number = keys[order], number[order]
+        at = np.searchsorted(self.keys, keys[order])
+        self.keys, self.number = np.insert(self.keys, at, keys[order]), np.insert(self.number, at, number[order])
 
     def encode(self, piece: Slice, special_tokens: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a slice, one after another, and where each text's ids end."""
@@ -299,7 +300,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, special
         yield pa.record_batch({"part": [part], "name": [name], "n_ids": [writer.n_ids]})
 
     listed = run_dir(spark, "token-file-list")
-    sorted_docs.mapInArrow(write, "part long, name string, n_ids long").write.parquet(listed)
+    sorted_docs.mapInArrow(releasing(write), "part long, name string, n_ids long").write.parquet(listed)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return spark.read.parquet(listed).select(
         "part", "name", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first_ids"), "n_ids")
@@ -320,7 +321,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                                            "n_tokens": np.diff(tokens.ends), "ids_crc32": sums})
 
     return files.select("name", "first_ids").repartition(max(1, files.count()), "name").mapInArrow(
-        read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+        releasing(read), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def encoded_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
