@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})\z"
 # Clock time written as a number of at most six digits (HHMMSS, leading zeros lost).
 CLOCK_DIGITS = r"^[0-9]{1,6}\z"
+CLOCK_TIME = r"^([01][0-9]|2[0-3])([0-5][0-9])([0-5][0-9])\z"
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Whole-dollar text once currency symbols are gone: optional sign, digits, optional fraction.
@@ -38,23 +39,15 @@ def parse_day_first_date(c: Column | str, pivot: int = DEFAULT_CENTURY_PIVOT) ->
     ``pivot`` means 20yy and a later one 19yy; a four-digit year is taken as is.
     Impossible calendar dates, other shapes, empty text and NULL give NULL.
 
-    The date is built from integers with ``make_date`` after a calendar check
-    (day within the month's length), which is far cheaper per row than parsing
-    text with a date pattern and never throws.
+    Each step below uses the one before it only once: Spark repeats an expression wherever it is used,
+    and the JVM does not compile generated methods that have grown too long.
     """
     t = F.trim(_col(c))
-    parts = F.split(t, "/")
-    day = F.try_element_at(parts, F.lit(1)).try_cast("int")
-    month = F.try_element_at(parts, F.lit(2)).try_cast("int")
-    year_text = F.try_element_at(parts, F.lit(3))
-    yy = year_text.try_cast("int")
-    year = (
-        F.when(F.length(year_text) == 2, F.when(yy <= pivot, yy + 2000).otherwise(yy + 1900))
-        .otherwise(yy)
-    )
-    plausible = t.rlike(DAY_FIRST_DATE) & month.between(1, 12) & day.between(1, 31)
-    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.when(plausible, F.when(day <= month_days, F.make_date(year, month, day)))
+    early = "|".join(f"{yy:02}" for yy in range(pivot + 1)) or "(?!)"
+    iso = F.regexp_replace(t, rf"^([0-9]{{1,2}})/([0-9]{{1,2}})/({early})\z", "20$3-$2-$1")
+    iso = F.regexp_replace(iso, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z", "19$3-$2-$1")
+    iso = F.regexp_replace(iso, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "$3-$2-$1")
+    return F.when(t.rlike(DAY_FIRST_DATE), iso.try_cast("date"))
 
 
 def parse_clock_time(c: Column | str) -> Column:
@@ -66,14 +59,7 @@ def parse_clock_time(c: Column | str) -> Column:
     """
     t = F.trim(_col(c))
     padded = F.lpad(t, 6, "0")
-    hh, mm, ss = (F.substring(padded, i, 2) for i in (1, 3, 5))
-    valid = (
-        t.rlike(CLOCK_DIGITS)
-        & (hh.try_cast("int") < 24)
-        & (mm.try_cast("int") < 60)
-        & (ss.try_cast("int") < 60)
-    )
-    return F.when(valid, F.concat_ws(":", hh, mm, ss))
+    return F.when(t.rlike(CLOCK_DIGITS) & padded.rlike(CLOCK_TIME), F.regexp_replace(padded, CLOCK_TIME, "$1:$2:$3"))
 
 
 def parse_decimal_text(c: Column | str) -> Column:
@@ -128,13 +114,6 @@ def format_slash_date(c: Column | str) -> Column:
 def moment_of(date_col: Column, clock_col: Column) -> Column:
     """UTC instant of a parsed date plus a parsed ``HH:MM:SS`` clock; midnight when the clock is NULL.
 
-    Built from day and second counts, so it does not depend on the session time zone.
+    The text of the instant names UTC, so the result does not depend on the session time zone.
     """
-    seconds = F.coalesce(
-        F.substring(clock_col, 1, 2).try_cast("long") * 3600
-        + F.substring(clock_col, 4, 2).try_cast("long") * 60
-        + F.substring(clock_col, 7, 2).try_cast("long"),
-        F.lit(0).cast("long"),
-    )
-    midnight = F.unix_date(date_col).cast("long") * 86400
-    return F.when(date_col.isNotNull(), F.timestamp_seconds(midnight + seconds))
+    return F.concat(date_col.cast("string"), F.lit("T"), F.coalesce(clock_col, F.lit("00:00:00")), F.lit("Z")).try_cast("timestamp")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.plans import bank
@@ -83,3 +85,12 @@ def test_late_lines(spark, scratch):
     assert [r.TransactionID for r in rows] == ["T1"]
     assert abs(rows[0].delay_days - 9.375) < 1e-9
     assert late.where(F.col("transaction_date").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("rules", [streams.late_lines])
+def test_rules_run_as_compiled_code(spark, scratch, capsys, rules):
+    """The JVM interprets methods of more than 8000 bytes, which takes many times as long."""
+    spark.createDataFrame([line("T1", "C1", "1.0", 0)], bank.BANK_FEED_SCHEMA).write.parquet(f"{scratch}/feed")
+    rules(spark.read.schema(bank.BANK_FEED_SCHEMA).parquet(f"{scratch}/feed")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
