@@ -51,14 +51,12 @@ class Built:
 def reasons_column(flags: list[tuple[str, Column]]) -> Column:
     """Sorted array of the names whose flag is true (a NULL flag counts as false).
 
-    Built by concatenating one- or zero-element arrays rather than filtering
-    with a lambda: higher-order functions are evaluated without code
-    generation, and would drag the parsing expressions beneath them along.
+    Built by removing the empty names of an array rather than filtering with a
+    lambda: higher-order functions are evaluated without code generation, and
+    would drag the parsing expressions beneath them along.
     """
-    empty = F.array().cast("array<string>")
-    parts = [F.when(cond, F.array(F.lit(name))).otherwise(empty)
-             for name, cond in sorted(flags, key=lambda f: f[0])]
-    return F.concat(*parts) if len(parts) > 1 else parts[0]
+    names = [F.when(cond, F.lit(name)).otherwise(F.lit("")) for name, cond in sorted(flags, key=lambda f: f[0])]
+    return F.array_remove(F.array(*names), "")
 
 
 # ---------------------------------------------------------------- customers

@@ -41,7 +41,7 @@ def feed_row_reasons(feed: DataFrame) -> Column:
         ("no_customer_id", blank(col("CustomerID"))),
         ("bad_transaction_date", parse_day_first_date(col("TransactionDate")).isNull()),
         ("bad_transaction_time", parse_clock_time(col("TransactionTime")).isNull()),
-        ("bad_amount", amount.isNull() | F.isnan(amount) | (amount < 0)),
+        ("bad_amount", ~F.coalesce(F.nanvl(amount, F.lit(-1.0)) >= 0, F.lit(False))),
         ("bad_birth_date", present("CustomerDOB") & parse_day_first_date(col("CustomerDOB")).isNull()),
         ("bad_balance", present("CustAccountBalance")
          & parse_decimal_text(col("CustAccountBalance")).isNull()),
@@ -49,7 +49,10 @@ def feed_row_reasons(feed: DataFrame) -> Column:
 
 
 def quarantined_feed_rows(feed: DataFrame) -> DataFrame:
-    """Feed lines with at least one reason, repeats kept: ``TransactionID, CustomerID, landed_at, reasons``."""
-    flagged = feed.select("TransactionID", "CustomerID", "landed_at",
-                          feed_row_reasons(feed).alias("reasons"))
+    """Feed lines with at least one reason, repeats kept: ``TransactionID, CustomerID, landed_at, reasons``.
+
+    ``inline`` keeps the filter behind the reasons; pushed below them it would work them out a second time.
+    """
+    reasons = F.struct(feed_row_reasons(feed).alias("reasons"))
+    flagged = feed.select("TransactionID", "CustomerID", "landed_at", F.inline(F.array(reasons)))
     return flagged.where(F.size("reasons") > 0)

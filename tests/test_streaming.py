@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.plans import bank
+from tablesmith.plans.quarantine import quarantined_feed_rows
 from tablesmith.streaming import feed as streams
 
 T0 = dt.datetime(2025, 1, 1, 9, 0, 0)
@@ -87,7 +88,7 @@ def test_late_lines(spark, scratch):
     assert late.where(F.col("transaction_date").isNull()).count() == 0
 
 
-@pytest.mark.parametrize("rules", [streams.late_lines])
+@pytest.mark.parametrize("rules", [streams.late_lines, quarantined_feed_rows])
 def test_rules_run_as_compiled_code(spark, scratch, capsys, rules):
     """The JVM interprets methods of more than 8000 bytes, which takes many times as long."""
     spark.createDataFrame([line("T1", "C1", "1.0", 0)], bank.BANK_FEED_SCHEMA).write.parquet(f"{scratch}/feed")
