@@ -18,15 +18,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.session import run_dir
 
 KINDS = ("email", "ip", "card", "phone")
-#: About how many proposals the trees learn from, and as many for the threshold.
-SAMPLE_PROPOSALS = 10_000
 #: Least share of personal data among the labelled examples above the threshold.
 PRECISION = 0.95
 #: Marks proposals that look like personal data but cannot be, so the trees should not learn from them.
@@ -180,20 +178,29 @@ def propose(docs: DataFrame) -> DataFrame:
         scan, f"row long, doc_id long, base array<{SPAN}>, proposals array<struct<span:{SPAN},known:double,features:array<double>>>")
 
 
-def fit_trees(examples: DataFrame, sample: int = SAMPLE_PROPOSALS) -> tuple[GBTClassificationModel, float] | None:
-    """Trees and their threshold, from about twice ``sample`` examples chosen by a hash; None if all are of one class."""
-    total = examples.count()
-    draw = F.shiftrightunsigned(F.xxhash64("row", "span"), 11) / F.lit(float(2**53)) * total
-    learn, judge = (examples.where(draw.between(low * sample, (low + 1) * sample)) if total > 2 * sample
-                    else examples.where(F.pmod(F.xxhash64("row", "span"), F.lit(2)) == low) for low in (0, 1))
-    sizes = {r["known"]: r["count"] for r in learn.groupBy("known").count().collect()}
+def counted(examples: DataFrame) -> DataFrame:
+    """All examples by ``half`` (0 or 1, by a hash), known and features, with the number ``n`` of those that are alike."""
+    half = F.pmod(F.xxhash64("row", "span"), F.lit(2)).alias("half")
+    return examples.groupBy(half, "known", "features").agg(F.count(F.lit(1)).alias("n"))
+
+
+def fit_trees(examples: DataFrame) -> tuple[GBTClassificationModel, float] | None:
+    """Trees from one half of all examples and their threshold from the other half; None if all are of one class.
+
+    Features are small numbers, so many examples are alike. They count as one that weighs as much.
+    """
+    path, alike = run_dir(examples.sparkSession, "private-data-examples"), counted(examples)
+    alike.write.parquet(path)
+    alike = examples.sparkSession.read.schema(alike.schema).parquet(path).withColumn("vector", array_to_vector("features"))
+    learn, judge = (alike.where(F.col("half") == half) for half in (0, 1))
+    sizes = {r["known"]: r["n"] for r in learn.groupBy("known").agg(F.sum("n").alias("n")).collect()}
     if len(sizes) < 2:
         return None
     weight = F.when(F.col("known") == 1, sizes[0.0] / sizes[1.0]).otherwise(1.0)
     model = GBTClassifier(labelCol="known", featuresCol="vector", weightCol="weight", maxIter=8, maxDepth=4, seed=1).fit(
-        learn.withColumn("weight", weight))
+        learn.withColumn("weight", weight * F.col("n")))
     steps = with_chance(judge, model).groupBy(F.floor(F.col("chance") * 100).alias("step")).agg(
-        F.sum("known").alias("right"), F.count("*").alias("all")).orderBy(F.desc("step")).collect()
+        F.sum(F.col("known") * F.col("n")).alias("right"), F.sum("n").alias("all")).orderBy(F.desc("step")).collect()
     right = seen = 0
     threshold = 1.01 if steps else 0.5
     for step in steps:

@@ -92,3 +92,15 @@ def test_ordinary_phrases_are_no_addresses(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     added = {r.doc_id for r in private_data.find_private_data(docs).collect() if len(r.spans) > len(r.base)}
     assert len(added & {*range(300, 400)}) >= 90 and len(added & {*range(400, 500)}) <= 5
+
+
+def test_all_examples_count(spark):
+    """Made-up examples, more than fit a small sample; the rarest sort is there as often as it was given."""
+    examples = spark.range(60_000).selectExpr(
+        "id as row", "named_struct('kind', 0, 'start', id, 'end', id + 9) as span", "double(id % 3 = 0) as known",
+        "transform(sequence(1, 13), i -> double(if(id < 9, 7, id % 3))) as features")
+    alike = private_data.counted(examples).collect()
+    assert sum(r.n for r in alike) == 60_000 and len(alike) <= 10
+    assert sum(r.n for r in alike if r.features[0] == 7) == 9
+    model, threshold = private_data.fit_trees(examples)
+    assert model.numFeatures == 13 and 0.5 <= threshold < 1
