@@ -166,3 +166,18 @@ def test_newest_change_decides(spark):
     expected = [(1, "x"), (3, "c"), (9, None)]
     assert sorted(tuple(r) for r in once.collect()) == expected
     assert sorted(tuple(r) for r in apply_changes(once, changes).collect()) == expected
+
+
+def test_batch_writes_only_its_own_rows(spark, scratch):
+    """Lines made up for the test: a late line is stored by itself, not with all the rows of its bucket."""
+    def lines(rows):
+        return spark.createDataFrame([(f"T{t}", f"C{c}", "1/1/90", "M", "Pune", "5", f"{day}/7/24", "1", "9", dt.datetime(2024, 7, day))
+                                      for t, c, day in rows], bank.BANK_FEED_SCHEMA)
+
+    tables = FeedTables(spark, scratch, buckets=1)
+    first = [(i, i % 40, 1) for i in range(200)]
+    tables.catch_up(lines(first))
+    tables.catch_up(lines([*first, (7, 7, 2)]))
+    for name, held in ((bank.CUSTOMERS, 40), (bank.TRANSACTIONS, 200)):
+        assert tables.warehouse.every_version(name).count() == held + 1
+        assert tables.warehouse.read(name).count() == held

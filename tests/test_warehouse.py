@@ -13,7 +13,7 @@ from tablesmith.plans.loads import LoadValidationError
 from tablesmith.plans.refresh import Refresh
 from tablesmith.session import RunClock
 from tablesmith.sinks.audit import read_audit, read_audit_csv
-from tablesmith.sinks.warehouse import FileWarehouse
+from tablesmith.sinks.warehouse import Buckets, FileWarehouse
 
 PARENT = T.StructType([T.StructField("id", T.IntegerType())])
 CHILD = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("parent_id", T.IntegerType())])
@@ -49,6 +49,21 @@ def test_never_loaded_table_reads_empty(spark, scratch):
     assert small_warehouse(spark, scratch).read("child").count() == 0
 
 
+def test_newest_row_of_a_key_counts_before_and_after_merging_parts(spark, scratch):
+    wh = FileWarehouse(spark, scratch, {"child": CHILD}, buckets={"child": Buckets("id", 2, most_parts=2)})
+    for rows in ([(i, 0) for i in range(10)], [(1, 5), (2, 5)], [(1, 6), (3, None), (20, 6)]):
+        changes = spark.createDataFrame(rows, CHILD)
+        wh.commit({"child": wh.write_changes("child", changes, F.col("parent_id").isNull())[1]})
+    expected = sorted(({i: 0 for i in range(10) if i != 3} | {1: 6, 2: 5, 20: 6}).items())
+    assert sorted(map(tuple, wh.read("child").collect())) == expected
+    wanted = spark.createDataFrame([(1,), (3,)], PARENT)
+    assert [tuple(r) for r in wh.read("child", keys=wanted).collect()] == [(1, 6)]
+    assert max(map(len, wh.current()["child"].values())) == 3
+    wh.merge_parts()
+    assert max(map(len, wh.current()["child"].values())) <= 2
+    assert sorted(map(tuple, wh.read("child").collect())) == expected
+
+
 FIXED = RunClock(dt.datetime(2025, 4, 8, 16, 0, 0))
 
 
