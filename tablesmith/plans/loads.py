@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.functions import moment_of, parse_clock_time, parse_day_first_date
+from tablesmith.functions import parse_clock_time, parse_day_first_date
 from tablesmith.operators.integrity import flag_orphans, too_long
 from tablesmith.operators.keyed import greatest_per_key
 from tablesmith.operators.mapping import apply_mapping, col
@@ -64,8 +64,8 @@ def reasons_column(flags: list[tuple[str, Column]]) -> Column:
 
 def transaction_timestamp() -> Column:
     """Parsed transaction date plus parsed time as one UTC instant; NULL when either is NULL."""
-    clock = parse_clock_time(col("TransactionTime"))
-    return F.when(clock.isNotNull(), moment_of(parse_day_first_date(col("TransactionDate")), clock))
+    date, clock = parse_day_first_date(col("TransactionDate")), parse_clock_time(col("TransactionTime"))
+    return F.concat(date.cast("string"), F.lit("T"), clock, F.lit("Z")).try_cast("timestamp")
 
 
 def customer_order() -> list[Column | str]:

@@ -134,3 +134,12 @@ def test_negative_text_and_numbers(session):
 def test_negative_rejects_other_types(spark):
     with pytest.raises(ValueError):
         is_negative(F.col("x"), T.BooleanType())
+
+
+def test_moment_of_a_line_parses_its_clock_time_once(spark):
+    """Spark works out an expression again wherever it is repeated."""
+    from tablesmith.functions import parse_clock_time
+    from tablesmith.plans.loads import transaction_timestamp
+
+    once = str(parse_clock_time("TransactionTime")).count("TransactionTime")
+    assert once and str(transaction_timestamp()).count("TransactionTime") == once
